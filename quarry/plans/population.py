@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
+from quarry.session import fresh_path
 from quarry.sources.files import read_json, save_table, write_parquet
 from quarry.sources.schemas import PLACES
 from quarry.sources.tables import read_table
@@ -74,15 +75,15 @@ FROM places WHERE {_CITY} IS NOT NULL AND state IS NOT NULL
 """
 
 
-def places_ingest_job(spark: SparkSession, json_path: str, table_path: str,
-                      quarantine_path: str) -> DataFrame:
-    """Read postal-code JSON documents with the declared schema, write the
-    typed table (replacing any earlier one) and the quarantine, and return
-    the table as written."""
-    table, quarantine = places_ingest(read_json(spark, json_path, PLACES))
-    write_parquet(table, table_path, mode="overwrite")
-    write_parquet(quarantine, quarantine_path, mode="overwrite")
-    return spark.read.parquet(table_path)
+def places_ingest_job(spark: SparkSession, json_path: str, table: str = "places",
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Read postal-code JSON documents with the declared schema, save the
+    typed table as the catalog table ``table`` (replacing an earlier one),
+    write the quarantine (to a new folder by default), and return the table
+    as saved."""
+    typed, quarantine = places_ingest(read_json(spark, json_path, PLACES))
+    write_parquet(quarantine, quarantine_path or fresh_path(spark, "places_quarantine"))
+    return save_table(typed, table)
 
 
 # --------------------------------------------------------------------------

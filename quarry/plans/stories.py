@@ -16,6 +16,7 @@ from quarry.functions.text import url_host, words
 from quarry.operators.graph import follow_to_root
 from quarry.operators.relational import latest_per_key, rows_with_extreme, top_k_per_group
 from quarry.operators.upsert import upsert_latest
+from quarry.session import fresh_path
 from quarry.sources.files import save_table
 from quarry.sources.tables import read_table
 
@@ -39,11 +40,14 @@ cur AS (SELECT * EXCLUDE (rn) FROM (
 """
 
 
-def story_latest_snapshot_job(spark: SparkSession, root: str, table_path: str) -> DataFrame:
+def story_latest_snapshot_job(spark: SparkSession, root: str,
+                              table_path: str | None = None) -> DataFrame:
     """Upsert the crawled snapshots under ``root`` into the current items
-    table at ``table_path`` (newer ``crawled_at`` wins; re-running with the
-    same or older snapshots changes nothing)."""
-    return upsert_latest(spark, table_path, read_table(spark, root, "stories"),
+    table at ``table_path`` (by default a new table for this run): newer
+    ``crawled_at`` wins, and re-running with the same or older snapshots
+    changes nothing."""
+    target = table_path or fresh_path(spark, "current_items")
+    return upsert_latest(spark, target, read_table(spark, root, "stories"),
                          "id", "crawled_at").select(*ITEM_COLUMNS)
 
 

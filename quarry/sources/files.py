@@ -1,13 +1,15 @@
 """File and catalog sources and sinks.
 
-Readers always take a declared schema.  Writers take a ``mode``: analyses whose
-results are republished on every run replace their output (``overwrite``);
-exports that a person collects by hand refuse to clobber an existing folder
-(``errorifexists``).
+Readers always take a declared schema.  Writers never delete data: file sinks
+refuse to write into an existing folder, and a named table is "replaced" by
+writing the new result to a fresh location and repointing the (external)
+catalog entry at it, so an earlier result is never removed by a later run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,15 +60,38 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Save ``df`` as a catalog table (replacing an earlier one by default)
-    and return the table as saved."""
-    df.write.mode(mode).saveAsTable(name)
-    return df.sparkSession.table(name)
+def table_root(spark: SparkSession) -> str:
+    """Folder under which saved tables keep their data: the warehouse."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Save ``df`` as the catalog table ``name``, replacing an earlier table
+    saved under that name, and return the table as saved.
+
+    The data goes to a new folder ``<warehouse>/<name>/<run id>``; the table
+    entry is then dropped (an external table's files stay) and recreated over
+    the new folder.  A managed table of the same name is refused rather than
+    dropped, since dropping it would delete its data.
+    """
+    spark = df.sparkSession
+    location = f"{table_root(spark)}/{name}/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(location)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"refusing to replace managed table {name!r}")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 def write_keyed_text(df: DataFrame, key: Column, value: Column, path: str,
-                     order: list[Column], mode: str = "overwrite") -> None:
+                     order: list[Column], mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines sorted by ``order``.
 
     The sort is a range-partitioned global sort, so part files are in key
@@ -78,7 +103,7 @@ def write_keyed_text(df: DataFrame, key: Column, value: Column, path: str,
        .write.mode(mode).text(path))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
