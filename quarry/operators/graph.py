@@ -10,22 +10,10 @@ number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
-
-
-def _prepare_checkpoints(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/quarry-rdd")
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it
-    with its lineage cut."""
-    _prepare_checkpoints(df.sparkSession)
-    return df.checkpoint(eager=True)
+from quarry.operators.lineage import cut as _cut
 
 
 def follow_to_root(links: DataFrame, node: str = "id", parent: str = "parent") -> DataFrame:

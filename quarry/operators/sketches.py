@@ -1,0 +1,95 @@
+"""Bounded-memory frequency sketches.
+
+Heavy hitters use Misra-Gries summaries, which are mergeable: adding two
+summaries' counters and then lowering every counter by the (capacity+1)-th
+largest value keeps at most ``capacity`` counters and undercounts any item by
+at most N / (capacity + 1) in total, however the merges are arranged.  Each
+task summarises its partition batch by batch (Arrow batches through pandas),
+and the partition summaries are merged in a tree of bounded fan-in, so no task
+ever holds more than ``fanout * capacity`` counters and nothing is gathered on
+the driver.
+"""
+
+from __future__ import annotations
+
+import math
+
+import sys
+
+import pandas as pd
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.lineage import cut
+
+# The per-batch functions below run in Python workers; ship them by value so
+# executors need pandas and pyspark but no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "grp long, item long, cnt long, is_total boolean"
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    floor = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - floor
+    return counts[counts > 0]
+
+
+def _frame(grp: int, counts: pd.Series, total: int) -> pd.DataFrame:
+    rows = pd.DataFrame({"grp": grp, "item": counts.index.astype("int64"),
+                         "cnt": counts.values.astype("int64"), "is_total": False})
+    tot = pd.DataFrame({"grp": [grp], "item": [None], "cnt": [total], "is_total": [True]})
+    return pd.concat([rows, tot], ignore_index=True).astype(
+        {"grp": "int64", "cnt": "int64", "is_total": "bool"})
+
+
+def misra_gries(df: DataFrame, col: str, capacity: int, fanout: int = 32) -> DataFrame:
+    """Merged Misra-Gries summary of the non-null values of ``col``.
+
+    Returns rows ``(item, cnt, is_total)``: at most ``capacity`` candidate
+    items with lower-bound counts, plus one row (``is_total``) holding the
+    number of non-null values N.  Every count is at most N / (capacity + 1)
+    below the true count."""
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[col].dropna()
+            total += len(values)
+            counts = _shrink(counts.add(values.value_counts(), fill_value=0), capacity)
+        yield _frame(TaskContext.get().partitionId(), counts, total)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = int(pdf.loc[pdf["is_total"], "cnt"].sum())
+        counts = pdf.loc[~pdf["is_total"]].groupby("item")["cnt"].sum()
+        return _frame(int(pdf["grp"].iloc[0]), _shrink(counts, capacity), total)
+
+    values = df.select(F.col(col).cast("long").alias(col))
+    parts = max(values.rdd.getNumPartitions(), 1)
+    level = values.mapInPandas(summarise, SUMMARY_SCHEMA)
+    while True:
+        level = (level.withColumn("grp", F.floor(F.col("grp") / fanout).cast("long"))
+                 .groupBy("grp").applyInPandas(merge, SUMMARY_SCHEMA))
+        parts = math.ceil(parts / fanout)
+        if parts <= 1:
+            return level.select("item", "cnt", "is_total")
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, slack: float = 0.001) -> DataFrame:
+    """Values holding at least ``share`` of the non-null rows, with estimated
+    counts, from one bounded-memory pass.
+
+    With capacity chosen so the undercount is at most half of ``slack`` times
+    N: every value at or above ``share`` is reported, none below
+    ``share - slack`` is, and each estimate is within ``slack`` times N."""
+    capacity = max(math.ceil(2 / slack), math.ceil(2 / max(share, 1e-12)))
+    summary = cut(misra_gries(df, col, capacity))
+    total = summary.where(F.col("is_total")).first()["cnt"]
+    eps = 1.0 / (capacity + 1)
+    threshold = (share - eps) * total
+    return (summary.where(~F.col("is_total") & (F.col("cnt") >= threshold)
+                          & (F.col("cnt") > 0))
+            .select(F.col("item").alias(col), F.col("cnt").alias("rows_estimate")))

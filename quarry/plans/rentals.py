@@ -26,7 +26,10 @@ from quarry.operators.relational import (
     broadcast_fixed, full_match, latest_per_key, rows_with_extreme, top_k,
     top_k_per_group)
 from quarry.sources import schemas
-from quarry.sources.files import read_csv, write_csv
+from quarry.operators.sketches import heavy_hitters
+from quarry.operators.upsert import upsert_latest
+from quarry.session import fresh_path
+from quarry.sources.files import read_csv, write_csv, write_parquet
 from quarry.sources.tables import read_table
 
 MONEY = T.DecimalType(18, 2)
@@ -67,11 +70,25 @@ def current_rentals(rental: DataFrame) -> DataFrame:
 
 
 def unparsable_rentals(rental: DataFrame) -> DataFrame:
-    """The quarantine of ``current_rentals``: latest versions whose rental date
-    does not parse, with the raw text kept for inspection."""
-    return (rental_versions(rental).where(F.col("rental_ts").isNull())
-            .select("rental_id", "rental_date", "inventory_id", "customer_id",
-                    "staff_id", "last_update"))
+    """The quarantine of ``current_rentals``: every exported row whose rental
+    date does not parse (zero dates, date only), kept as exported."""
+    return rental.where(parse_ts(F.col("rental_date")).isNull())
+
+
+def rental_ingest_job(spark: SparkSession, csv_path: str, table_path: str | None = None,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Load exported rental rows (headed CSV, bound by position to the
+    declared schema), quarantine rows whose rental date does not parse, and
+    upsert the rest into the rentals table at ``table_path`` (by default a new
+    table), partitioned by rental month: per rental_id the latest
+    ``last_update`` wins, so re-running with the same rows changes nothing.
+    Returns the table after the merge."""
+    rows = read_csv(spark, csv_path, schemas.RENTAL)
+    write_parquet(unparsable_rentals(rows), quarantine_path or fresh_path(spark, "rental_quarantine"))
+    current = current_rentals(rows).withColumn("rental_month", month_start(F.col("rental_ts")))
+    table = upsert_latest(spark, table_path or fresh_path(spark, "rentals"), current,
+                          "rental_id", "last_update", partition_by=["rental_month"])
+    return table.select(*CURRENT_RENTAL_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -301,6 +318,16 @@ cur AS (
 current_rentals AS (SELECT * FROM cur WHERE rental_ts IS NOT NULL)
 """
 
+RENTAL_INGEST_SQL = "WITH " + _CURRENT_RENTALS_SQL + """
+SELECT c.rental_id, c.rental_ts, c.inventory_id, c.customer_id, c.return_ts, c.staff_id,
+       try_strptime(r.last_update, '%Y-%m-%d %H:%M:%S') AS last_update
+FROM current_rentals c
+JOIN (SELECT rental_id, max(try_strptime(last_update, '%Y-%m-%d %H:%M:%S')) AS lu
+      FROM rental GROUP BY 1) m ON m.rental_id = c.rental_id
+JOIN (SELECT DISTINCT rental_id, last_update FROM rental) r
+  ON r.rental_id = c.rental_id AND try_strptime(r.last_update, '%Y-%m-%d %H:%M:%S') = m.lu
+"""
+
 OVERDUE_RENTALS_SQL = "WITH " + _CURRENT_RENTALS_SQL + """,
 d AS (
   SELECT c.rental_id, c.customer_id, i.film_id, c.return_ts,
@@ -562,6 +589,86 @@ def approx_distinct_renters_monthly(rental: DataFrame, rsd: float = 0.01) -> Dat
                  .alias("customers_estimate")))
 
 
+def approx_heavy_renters(rental: DataFrame, share: float = 0.01) -> DataFrame:
+    """Customers holding at least ``share`` of all rental rows (non-null
+    customer), with estimated row counts, from mergeable Misra-Gries
+    summaries: one bounded-memory pass, no per-customer shuffle."""
+    return (heavy_hitters(rental.where(F.col("customer_id").isNotNull()), "customer_id", share)
+            .select("customer_id", "rows_estimate"))
+
+
+# --------------------------------------------------------------------------
+# Recommendations
+# --------------------------------------------------------------------------
+
+def category_preferences(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Implicit feedback: distinct rentals per (customer, film category)."""
+    return (rental.where(F.col("customer_id").isNotNull())
+            .select("customer_id", "rental_id", "inventory_id").distinct()
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .join(film.where(F.col("category_id").isNotNull())
+                  .select("film_id", "category_id"), "film_id")
+            .groupBy("customer_id", "category_id")
+            .agg(F.count_distinct("rental_id").alias("rentals")))
+
+
+def fit_category_model(preferences: DataFrame, rank: int = 8, iterations: int = 10,
+                       reg: float = 0.1, alpha: float = 1.0, seed: int = 7):
+    """Implicit-feedback ALS over (customer, category, rentals).  Ids are
+    passed to ALS as integers, as it requires."""
+    from pyspark.ml.recommendation import ALS
+    als = ALS(userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True,
+              rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=seed,
+              nonnegative=True, coldStartStrategy="drop")
+    return als.fit(preferences.select(F.col("customer_id").cast("int").alias("user"),
+                                      F.col("category_id").cast("int").alias("item"),
+                                      "rentals"))
+
+
+def recommend_categories(model, users: DataFrame, categories: int) -> DataFrame:
+    """Top ``categories`` categories per user from a fitted model, ranked."""
+    return (model.recommendForUserSubset(users, categories)
+            .select(F.col("user").cast("long").alias("customer_id"),
+                    F.posexplode("recommendations").alias("_pos", "_rec"))
+            .select("customer_id", (F.col("_pos") + 1).alias("category_rank"),
+                    F.col("_rec.item").cast("long").alias("category_id"),
+                    F.col("_rec.rating").cast("double").alias("score")))
+
+
+def renter_category_recommendations(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                                    renters: DataFrame, categories: int = 3, films: int = 5,
+                                    shortlist: int = 25) -> DataFrame:
+    """For every renter with rental history: the ``categories`` film
+    categories an implicit-feedback ALS model scores highest for them, and in
+    each, up to ``films`` films from the category's ``shortlist`` best sellers
+    that they have not rented yet, best sellers first.
+
+    Columns: customer_id, category_rank, category_id, score, film_rank,
+    film_id, title.  The model learns from everyone's rentals.  ALS's top-k
+    step works on blocks of user and category factors; the film step joins
+    each recommended category to its fixed-length best-seller list, so work
+    and output grow linearly with the number of renters."""
+    prefs = category_preferences(rental, inventory, film)
+    model = fit_category_model(prefs)
+    users = (renters.select(F.col("customer_id").cast("int").alias("user"))
+             .join(prefs.select(F.col("customer_id").cast("int").alias("user")).distinct(),
+                   "user", "left_semi"))
+    recs = recommend_categories(model, users, categories)
+    best_sellers = (film_rental_rank_by_category(rental, inventory, film, shortlist)
+                    .select("category_id", F.col("rank").alias("_seller_rank"), "film_id",
+                            "title"))
+    seen = (rental.where(F.col("customer_id").isNotNull())
+            .select("customer_id", "inventory_id").distinct()
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .select("customer_id", "film_id").distinct())
+    fresh = (recs.join(best_sellers, "category_id")
+             .join(seen, ["customer_id", "film_id"], "left_anti"))
+    picked = top_k_per_group(fresh, ["customer_id", "category_id"], films,
+                             F.col("_seller_rank").asc(), rank_col="film_rank")
+    return picked.select("customer_id", "category_rank", "category_id", "score", "film_rank",
+                         "film_id", "title")
+
+
 # --------------------------------------------------------------------------
 # Table entry points: read the stored tables under ``root``.
 # --------------------------------------------------------------------------
@@ -640,6 +747,16 @@ def approx_distinct_renters_monthly_job(spark, root):
     return approx_distinct_renters_monthly(read_table(spark, root, "rental"))
 
 
+def approx_heavy_renters_job(spark, root, share=0.01):
+    return approx_heavy_renters(read_table(spark, root, "rental"), share)
+
+
+def renter_category_recommendations_job(spark, root, categories=3, films=5, shortlist=25):
+    return renter_category_recommendations(
+        *_t(spark, root, "rental", "inventory", "film", "renters"),
+        categories=categories, films=films, shortlist=shortlist)
+
+
 def current_rentals_job(spark, root):
     return current_rentals(read_table(spark, root, "rental"))
 
