@@ -36,11 +36,12 @@ def extract_or_null(col: Column, pattern: str, group: int = 1) -> Column:
 def url_host(url: Column) -> Column:
     """Host of a URL: text after ``://`` up to the next ``/``, ``:`` or end,
     lower-cased, with one leading ``www.`` removed.  Null without ``://``."""
-    host = F.lower(F.regexp_extract(url, r"://([^/:]*)", 1))
-    host = F.regexp_replace(host, r"^www\.", "")
-    return F.when(url.contains("://"), host)
+    host = F.lower(extract_or_null(url, r"://([^/:]*)"))
+    return F.regexp_replace(host, r"^www\.", "")
 
 
 def words(text: Column) -> Column:
-    """Maximal runs of Unicode letters and digits, lower-cased, as an array."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    """Maximal runs of Unicode letters and digits, each lower-cased, as an
+    array.  Words are cut before lower-casing, so a letter whose lower case
+    is not a single letter cannot split a word."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)

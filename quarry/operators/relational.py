@@ -80,3 +80,13 @@ def broadcast_fixed(df: DataFrame) -> DataFrame:
     broadcast.  Growing tables are left to adaptive execution, which converts
     a join to broadcast only after measuring the side at run time."""
     return F.broadcast(df)
+
+
+def aggregate_finalize(df: DataFrame, keys: dict[str, Column], measures: dict[str, Column],
+                       finalize: dict[str, Column] | None = None) -> DataFrame:
+    """A caller-defined keyed aggregate: derive the grouping keys, combine
+    each group with built-in aggregate expressions (so the partial step runs
+    map-side), then compute final fields from each aggregated row."""
+    grouped = (df.groupBy(*[c.alias(n) for n, c in keys.items()])
+               .agg(*[c.alias(n) for n, c in measures.items()]))
+    return grouped.withColumns(finalize) if finalize else grouped

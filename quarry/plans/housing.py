@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import floor_below, round_half_up
-from quarry.functions.text import clean_split
+from quarry.functions.text import clean_split, recode_contains
 from quarry.session import fresh_path
 from quarry.sources.files import save_table, write_keyed_text, write_parquet
 from quarry.sources.tables import read_table
@@ -115,8 +115,7 @@ def rate_households(survey_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     households = kept.where(~malformed).select(
         "file_name", "line_no", F.col("year").cast("int").alias("year"),
         F.col("_region").alias("region"),
-        F.when(F.col("location_s").contains("-5"), F.lit("Suburban"))
-         .otherwise(F.lit("City")).alias("location"),
+        recode_contains(F.col("location_s"), "-5", "Suburban", "City").alias("location"),
         ((F.col("_age") % 10) + persons + F.when(owner, 1).otherwise(2))
         .cast("double").alias("rating"),
         floor_below(F.col("_income"), 0, 0.0).cast("double").alias("income"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import top_k
+from quarry.operators.relational import aggregate_finalize, top_k
 from quarry.session import fresh_path
 from quarry.sources.files import read_json, save_table, write_parquet
 from quarry.sources.schemas import PLACES
@@ -169,11 +169,11 @@ def state_totals(places: DataFrame) -> DataFrame:
     map-side before anything is collected."""
     per_city = (_named(places).groupBy("state", "city")
                 .agg(F.sum("pop").alias("_pop")))
-    return (per_city.groupBy("state")
-            .agg(F.array_sort(F.collect_list("city")).alias("cities"),
-                 F.count("city").alias("city_count"),
-                 F.sum("_pop").alias("pop_total"))
-            .orderBy("state"))
+    return aggregate_finalize(
+        per_city, keys={"state": F.col("state")},
+        measures={"cities": F.array_sort(F.collect_list("city")),
+                  "city_count": F.count("city"),
+                  "pop_total": F.sum("_pop")}).orderBy("state")
 
 
 STATE_TOTALS_SQL = f"""
@@ -185,11 +185,17 @@ FROM places GROUP BY state ORDER BY state
 
 def state_average_city_population(places: DataFrame) -> DataFrame:
     """``state_totals`` plus the total divided by the number of city names
-    (not the mean over postal codes)."""
-    return (state_totals(places)
-            .withColumn("avg_pop", F.try_divide(F.col("pop_total").cast("double"),
-                                                F.col("city_count")))
-            .orderBy("state"))
+    (not the mean over postal codes), computed as a finalize step on each
+    state's aggregated row."""
+    per_city = (_named(places).groupBy("state", "city")
+                .agg(F.sum("pop").alias("_pop")))
+    return aggregate_finalize(
+        per_city, keys={"state": F.col("state")},
+        measures={"cities": F.array_sort(F.collect_list("city")),
+                  "city_count": F.count("city"),
+                  "pop_total": F.sum("_pop")},
+        finalize={"avg_pop": F.try_divide(F.col("pop_total").cast("double"),
+                                          F.col("city_count"))}).orderBy("state")
 
 
 STATE_AVERAGE_CITY_POPULATION_SQL = f"""
