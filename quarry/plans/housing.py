@@ -61,24 +61,32 @@ def survey_file_inventory(survey_lines: DataFrame) -> DataFrame:
                     vintage_year(F.col("file_name")).alias("year"), "lines"))
 
 
-def _position(year: Column, field: int) -> Column:
-    pos = F.lit(None).cast("int")
-    for y, layout in LAYOUTS.items():
-        pos = F.when(year == y, F.lit(layout[field])).otherwise(pos)
-    return pos
+def _layout_lookup(year: Column) -> Column:
+    """The layout of a vintage as a struct of field positions, looked up in
+    a literal map keyed by year (one lookup per line instead of a chain of
+    comparisons per field)."""
+    layouts = F.create_map(*[part for y, layout in LAYOUTS.items() for part in (
+        F.lit(y), F.struct(*[F.lit(p).alias(n) for n, p in zip(FIELDS, layout)]))])
+    return layouts[year]
 
 
 def parse_survey_lines(survey_lines: DataFrame) -> DataFrame:
     """Lines of accepted files with their six raw fields picked by layout.
 
     Adds ``year`` and the string fields ``age_s`` .. ``tenure_s``; a field
-    whose position is beyond the end of the line is null."""
-    year = vintage_year(F.col("file_name"))
-    lines = survey_lines.where(year.isNotNull()).withColumn("year", year)
-    fields = clean_split(F.col("line"))
-    picked = [F.get(fields, _position(F.col("year"), i)).alias(f"{name}_s")
-              for i, name in enumerate(FIELDS)]
-    return lines.select("file_name", "line_no", "line", "year", *picked)
+    whose position is beyond the end of the line is null.  The year, the
+    cleaned and split line, and the layout are each computed once per line:
+    the split fields come out of a generator (one array per line), so later
+    filters on the fields cannot be pushed below it and re-run the regular
+    expression once per reference."""
+    lines = (survey_lines.select("*", vintage_year(F.col("file_name")).alias("year"))
+             .where(F.col("year").isNotNull()))
+    split = lines.select("file_name", "line_no", "line", "year",
+                         F.explode(F.array(clean_split(F.col("line")))).alias("_fields"),
+                         _layout_lookup(F.col("year")).alias("_layout"))
+    picked = [F.get(F.col("_fields"), F.col(f"_layout.{name}")).alias(f"{name}_s")
+              for name in FIELDS]
+    return split.select("file_name", "line_no", "line", "year", *picked)
 
 
 def _typed(parsed: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from quarry.operators.relational import (
     broadcast_fixed, full_match, latest_per_key, rows_with_extreme, top_k,
     top_k_per_group)
 from quarry.sources import schemas
+from quarry.operators.lineage import prepare_checkpoints
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.upsert import upsert_latest
 from quarry.session import fresh_path
@@ -615,11 +616,14 @@ def category_preferences(rental: DataFrame, inventory: DataFrame, film: DataFram
 def fit_category_model(preferences: DataFrame, rank: int = 8, iterations: int = 10,
                        reg: float = 0.1, alpha: float = 1.0, seed: int = 7):
     """Implicit-feedback ALS over (customer, category, rentals).  Ids are
-    passed to ALS as integers, as it requires."""
+    passed to ALS as integers, as it requires.  The factor RDDs are
+    checkpointed every few iterations into the shared checkpoint folder, so a
+    lost executor does not replay the whole fit."""
     from pyspark.ml.recommendation import ALS
+    prepare_checkpoints(preferences.sparkSession)
     als = ALS(userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True,
               rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=seed,
-              nonnegative=True, coldStartStrategy="drop")
+              nonnegative=True, coldStartStrategy="drop", checkpointInterval=5)
     return als.fit(preferences.select(F.col("customer_id").cast("int").alias("user"),
                                       F.col("category_id").cast("int").alias("item"),
                                       "rentals"))
