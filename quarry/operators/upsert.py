@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.relational import latest_per_key
+from quarry.sources.files import cluster_for_partitioned_write
 
 _PREFIX = "v"
 
@@ -62,6 +63,8 @@ def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame,
     merged = latest_per_key(rows, key, order)
     versions = committed_versions(spark, path)
     target = version_path(path, (versions[-1] if versions else 0) + 1)
+    if partition_by:
+        merged = cluster_for_partitioned_write(merged, list(partition_by))
     writer = merged.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -60,6 +60,16 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns before a partitioned
+    write.  Ranges come from a sample, so a partition value holding a third of
+    the rows is spread over several tasks, while each task writes to only a
+    few partition folders instead of every task writing a file into every
+    folder."""
+    extra = [c for c in df.columns if c not in partition_by][:1]
+    return df.repartitionByRange(*partition_by, *extra)
+
+
 def table_root(spark: SparkSession) -> str:
     """Folder under which saved tables keep their data: the warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -76,6 +86,8 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     """
     spark = df.sparkSession
     location = f"{table_root(spark)}/{name}/{uuid.uuid4().hex}"
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,6 +117,8 @@ def write_keyed_text(df: DataFrame, key: Column, value: Column, path: str,
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
