@@ -166,8 +166,9 @@ def customers_with_without_category(rental: DataFrame, inventory: DataFrame,
 
     The category patterns are evaluated on the 16-row category table first, so
     only copies of flagged categories meet the rental fact table; the per
-    customer flags are then one partially aggregated pass, and the result is
-    semi-joined to the renters (never a left join plus a null test).
+    customer flags are then one partially aggregated pass (maxima, so repeated
+    and versioned rows need no de-duplication), and the result is semi-joined
+    to the renters (never a left join plus a null test).
     """
     flagged = (category.select(
                    "category_id",
@@ -177,7 +178,7 @@ def customers_with_without_category(rental: DataFrame, inventory: DataFrame,
     films = film.select("film_id", "category_id").join(broadcast_fixed(flagged), "category_id")
     copies = inventory.select("inventory_id", "film_id").join(films, "film_id")
     touched = (rental.where(F.col("customer_id").isNotNull())
-               .select("customer_id", "inventory_id").distinct()
+               .select("customer_id", "inventory_id")
                .join(copies.select("inventory_id", "_inc", "_exc"), "inventory_id")
                .groupBy("customer_id")
                .agg(F.max(F.col("_inc").cast("int")).alias("_inc"),
@@ -350,15 +351,16 @@ WHERE return_ts > due_ts OR (return_ts IS NULL AND TIMESTAMP '2025-01-01 00:00:0
 def monthly_rentals_by_store(rental: DataFrame, inventory: DataFrame,
                              film: DataFrame) -> DataFrame:
     """Current rentals, distinct customers and rental income per store of the
-    rented copy and calendar month.  Income is summed as decimal money, so it
-    does not depend on how rows are partitioned."""
+    rented copy and calendar month.  Current rentals hold one row per
+    rental_id, so rentals are a plain count.  Income is summed as decimal
+    money, so it does not depend on how rows are partitioned."""
     copies = inventory.select("inventory_id", "store_id", "film_id")
     rates = film.select("film_id", F.col("rental_rate").cast(MONEY).alias("_rate"))
     return (current_rentals(rental).select("rental_id", "inventory_id", "customer_id", "rental_ts")
             .join(copies, "inventory_id")
             .join(rates, "film_id", "left")
             .groupBy("store_id", month_start(F.col("rental_ts")).alias("month"))
-            .agg(F.count_distinct("rental_id").alias("rentals"),
+            .agg(F.count("*").alias("rentals"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.sum("_rate").cast("double").alias("income")))
 
@@ -383,7 +385,7 @@ def category_rental_income_monthly(rental: DataFrame, inventory: DataFrame,
                 .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                 .join(films, "film_id")
                 .groupBy("category_id", month_start(F.col("rental_ts")).alias("month"))
-                .agg(F.count_distinct("rental_id").alias("rentals"),
+                .agg(F.count("*").alias("rentals"),
                      F.sum("_rate").cast("double").alias("income")))
     names = category.select("category_id", F.col("name").alias("category_name"))
     return (per_cell.join(broadcast_fixed(names), "category_id", "left")
@@ -434,9 +436,10 @@ WHERE t.rank <= 10 ORDER BY rank
 
 
 def film_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Distinct rental_ids per film over all rental rows.  Repeats and
-    versions are collapsed to (rental, copy) pairs before the join."""
-    pairs = rental.select("rental_id", "inventory_id").distinct()
+    """Distinct rental_ids per film over all rental rows.  The distinct count
+    is planned as a partial aggregation on (film, rental) before the shuffle,
+    which collapses repeats and versions map-side."""
+    pairs = rental.select("rental_id", "inventory_id")
     return (pairs.join(inventory.select("inventory_id", "film_id"), "inventory_id")
             .groupBy("film_id")
             .agg(F.count_distinct("rental_id").alias("rentals")))
@@ -495,7 +498,7 @@ def renter_favorite_category(rental: DataFrame, inventory: DataFrame, film: Data
     aggregation whose partial step runs map-side, so the walk-in account's
     many rentals never gather in a single task."""
     rentals = (rental.where(F.col("customer_id").isNotNull())
-               .select("customer_id", "rental_id", "inventory_id").distinct()
+               .select("customer_id", "rental_id", "inventory_id")
                .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                .join(film.where(F.col("category_id").isNotNull())
                      .select("film_id", "category_id"), "film_id"))
@@ -605,7 +608,7 @@ def approx_heavy_renters(rental: DataFrame, share: float = 0.01) -> DataFrame:
 def category_preferences(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Implicit feedback: distinct rentals per (customer, film category)."""
     return (rental.where(F.col("customer_id").isNotNull())
-            .select("customer_id", "rental_id", "inventory_id").distinct()
+            .select("customer_id", "rental_id", "inventory_id")
             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
             .join(film.where(F.col("category_id").isNotNull())
                   .select("film_id", "category_id"), "film_id")

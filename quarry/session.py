@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,17 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: the caller (cluster config or test) must
-    name a folder every executor can reach.
+    On a cluster the setting is required: only the cluster knows a folder
+    every executor can reach.  A local-mode session without it (a laptop or
+    a test run, where the driver's disk is every executor's disk) gets a new
+    temporary folder, recorded in the session so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "

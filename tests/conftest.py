@@ -31,10 +31,11 @@ def spark(scratch):
     session = build_session(
         master="local[*]", app_name="quarry-tests",
         conf={"spark.sql.shuffle.partitions": "8",
-              "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
               "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
+    # Checkpoints go where the session's configuration says; a local session
+    # without the setting gets a temporary folder from the library itself.
     yield session
     session.stop()
 
