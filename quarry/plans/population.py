@@ -262,6 +262,36 @@ GROUP BY city HAVING count(*) >= 2 ORDER BY state_count DESC, city
 """
 
 
+# Population bands for city sizes: upper bounds (exclusive) and labels.
+CITY_SIZE_BANDS = ((1000, "under 1,000"), (10000, "1,000 to 9,999"), (None, "10,000 and over"))
+
+
+def state_city_size_distribution(places: DataFrame) -> DataFrame:
+    """Per state and population band: the number of cities (state, name)
+    whose total population falls in the band, and their combined population.
+    Cities whose population is entirely unknown fall in band ``unknown``."""
+    totals = (_named(places).where(F.col("city").isNotNull())
+              .groupBy("state", "city").agg(F.sum("pop").alias("pop_total")))
+    band = F.when(F.col("pop_total").isNull(), F.lit("unknown"))
+    for bound, label in CITY_SIZE_BANDS:
+        band = band.when(F.col("pop_total") < bound, F.lit(label)) if bound else \
+            band.otherwise(F.lit(label))
+    return (totals.groupBy("state", band.alias("band"))
+            .agg(F.count("*").alias("cities"), F.sum("pop_total").alias("pop_total")))
+
+
+STATE_CITY_SIZE_DISTRIBUTION_SQL = f"""
+WITH t AS (SELECT state, {_CITY} AS city, sum(pop) AS pop_total FROM places
+           WHERE {_CITY} IS NOT NULL GROUP BY 1, 2)
+SELECT state, CASE WHEN pop_total IS NULL THEN 'unknown'
+                   WHEN pop_total < 1000 THEN 'under 1,000'
+                   WHEN pop_total < 10000 THEN '1,000 to 9,999'
+                   ELSE '10,000 and over' END AS band,
+       count(*) AS cities, sum(pop_total) AS pop_total
+FROM t GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------
 # Table entry points
 # --------------------------------------------------------------------------
@@ -309,3 +339,7 @@ def state_population_centroids_job(spark, root):
 
 def cities_in_many_states_job(spark, root):
     return cities_in_many_states(_places(spark, root))
+
+
+def state_city_size_distribution_job(spark, root):
+    return state_city_size_distribution(_places(spark, root))

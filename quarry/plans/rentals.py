@@ -601,6 +601,68 @@ def approx_heavy_renters(rental: DataFrame, share: float = 0.01) -> DataFrame:
             .select("customer_id", "rows_estimate"))
 
 
+def category_return_compliance(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                               category: DataFrame) -> DataFrame:
+    """Per film category and month of rental: current rentals already
+    returned (return not before the rental), how many came back within the
+    film's allowed days, and that share."""
+    films = (film.where(F.col("category_id").isNotNull())
+             .select("film_id", "category_id", "rental_duration"))
+    closed = (current_rentals(rental)
+              .where(F.col("return_ts").isNotNull() & (F.col("return_ts") >= F.col("rental_ts")))
+              .select("inventory_id", "rental_ts", "return_ts")
+              .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+              .join(films, "film_id"))
+    due = F.col("rental_ts") + F.make_dt_interval(days=F.col("rental_duration"))
+    per_cell = (closed.groupBy("category_id", month_start(F.col("rental_ts")).alias("month"))
+                .agg(F.count("*").alias("returned"),
+                     F.count_if(F.col("return_ts") <= due).alias("on_time")))
+    names = category.select("category_id", F.col("name").alias("category_name"))
+    return (per_cell.join(broadcast_fixed(names), "category_id", "left")
+            .select("category_id", "month", "category_name", "returned", "on_time",
+                    (F.col("on_time") / F.col("returned")).alias("on_time_share")))
+
+
+CATEGORY_RETURN_COMPLIANCE_SQL = "WITH " + _CURRENT_RENTALS_SQL + """
+SELECT f.category_id, date_trunc('month', c.rental_ts)::DATE AS month,
+       any_value(k.name) AS category_name, count(*) AS returned,
+       count(*) FILTER (WHERE c.return_ts <= c.rental_ts + to_days(f.rental_duration::INTEGER))
+         AS on_time,
+       (count(*) FILTER (WHERE c.return_ts <= c.rental_ts + to_days(f.rental_duration::INTEGER)))
+         ::DOUBLE / count(*) AS on_time_share
+FROM current_rentals c JOIN inventory i ON i.inventory_id = c.inventory_id
+JOIN film f ON f.film_id = i.film_id LEFT JOIN category k ON k.category_id = f.category_id
+WHERE f.category_id IS NOT NULL AND c.return_ts IS NOT NULL AND c.return_ts >= c.rental_ts
+GROUP BY 1, 2
+"""
+
+
+def store_inventory_turnover(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per store and month with rentals: copies the store stocks, current
+    rentals of those copies that month, distinct copies rented, and rentals
+    per stocked copy."""
+    stock = inventory.groupBy("store_id").agg(F.count("*").alias("copies"))
+    monthly = (current_rentals(rental).select("inventory_id", "rental_ts")
+               .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+               .groupBy("store_id", month_start(F.col("rental_ts")).alias("month"))
+               .agg(F.count("*").alias("rentals"),
+                    F.count_distinct("inventory_id").alias("copies_rented")))
+    return (monthly.join(stock, "store_id")
+            .select("store_id", "month", "copies", "rentals", "copies_rented",
+                    (F.col("rentals") / F.col("copies")).alias("rentals_per_copy")))
+
+
+STORE_INVENTORY_TURNOVER_SQL = "WITH " + _CURRENT_RENTALS_SQL + """,
+stock AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1),
+m AS (SELECT i.store_id, date_trunc('month', c.rental_ts)::DATE AS month, count(*) AS rentals,
+             count(DISTINCT c.inventory_id) AS copies_rented
+      FROM current_rentals c JOIN inventory i ON i.inventory_id = c.inventory_id GROUP BY 1, 2)
+SELECT m.store_id, m.month, s.copies, m.rentals, m.copies_rented,
+       m.rentals::DOUBLE / s.copies AS rentals_per_copy
+FROM m JOIN stock s ON s.store_id = m.store_id
+"""
+
+
 # --------------------------------------------------------------------------
 # Recommendations
 # --------------------------------------------------------------------------
@@ -764,6 +826,14 @@ def renter_category_recommendations_job(spark, root, categories=3, films=5, shor
         categories=categories, films=films, shortlist=shortlist)
 
 
+def category_return_compliance_job(spark, root):
+    return category_return_compliance(*_t(spark, root, "rental", "inventory", "film", "category"))
+
+
+def store_inventory_turnover_job(spark, root):
+    return store_inventory_turnover(*_t(spark, root, "rental", "inventory"))
+
+
 def current_rentals_job(spark, root):
     return current_rentals(read_table(spark, root, "rental"))
 

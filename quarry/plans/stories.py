@@ -319,6 +319,21 @@ GROUP BY url HAVING count(DISTINCT id) >= 2
 """
 
 
+def story_score_by_posting_hour(stories: DataFrame) -> DataFrame:
+    """Current stories and their mean score by day of week (1 = Sunday) and
+    hour of day of posting."""
+    return (_current_stories(stories)
+            .groupBy(F.dayofweek("timestamp").alias("weekday"), F.hour("timestamp").alias("hour"))
+            .agg(F.count("*").alias("stories"), F.avg("score").alias("avg_score")))
+
+
+STORY_SCORE_BY_POSTING_HOUR_SQL = "WITH " + _CURRENT_SQL + """
+SELECT (dayofweek(timestamp) + 1)::INTEGER AS weekday, hour(timestamp)::INTEGER AS hour,
+       count(*) AS stories, avg(score) AS avg_score
+FROM cur WHERE type = 'story' GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------
 # Table entry points
 # --------------------------------------------------------------------------
@@ -382,3 +397,7 @@ def title_word_counts_job(spark, root):
 
 def repeated_url_submissions_job(spark, root):
     return repeated_url_submissions(_stories(spark, root))
+
+
+def story_score_by_posting_hour_job(spark, root):
+    return story_score_by_posting_hour(_stories(spark, root))
