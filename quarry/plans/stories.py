@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import month_start
 from quarry.functions.text import url_host, words
 from quarry.operators.graph import follow_to_root
+from quarry.operators.lineage import cut
 from quarry.operators.relational import latest_per_key, rows_with_extreme, top_k_per_group
 from quarry.operators.upsert import upsert_latest
 from quarry.session import fresh_path
@@ -198,11 +199,13 @@ FROM cur WHERE author IS NOT NULL GROUP BY 1, 2
 """
 
 
-def comment_thread_roots(stories: DataFrame) -> DataFrame:
-    """For every current item with a parent: the item that starts its thread
-    (following parent links while the parent is a current item), that root's
-    type, and the number of links followed."""
-    items = current_items(stories).select("id", "parent", "type")
+def _thread_items(stories: DataFrame) -> DataFrame:
+    """Current items narrowed to (id, parent, type) and checkpointed once:
+    the thread jobs read it several times and are iterative anyway."""
+    return cut(current_items(stories).select("id", "parent", "type"))
+
+
+def _thread_roots(items: DataFrame) -> DataFrame:
     ids = items.select(F.col("id").alias("parent"))
     # A link exists only where the parent is itself a current item.
     links = (items.where(F.col("parent").isNotNull()).select("id", "parent")
@@ -217,6 +220,13 @@ def comment_thread_roots(stories: DataFrame) -> DataFrame:
             .select("id", "root_id", "root_type", "depth"))
 
 
+def comment_thread_roots(stories: DataFrame) -> DataFrame:
+    """For every current item with a parent: the item that starts its thread
+    (following parent links while the parent is a current item), that root's
+    type, and the number of links followed."""
+    return _thread_roots(_thread_items(stories))
+
+
 COMMENT_THREAD_ROOTS_SQL = "WITH RECURSIVE " + _CURRENT_SQL + """,
 walk AS (
   SELECT c.id, c.id AS node, 0 AS depth FROM cur c WHERE c.parent IS NOT NULL
@@ -232,8 +242,8 @@ FROM ends e JOIN cur r ON r.id = e.root_id
 def story_comment_counts(stories: DataFrame) -> DataFrame:
     """Replies (comments at any depth) under each current story and the
     deepest of them; 0 and 0 for stories without replies."""
-    roots = comment_thread_roots(stories)
-    items = current_items(stories).select("id", "type")
+    items = _thread_items(stories)
+    roots = _thread_roots(items)
     comments = (roots.join(items.where(F.col("type") == "comment").select("id"), "id",
                            "left_semi")
                 .groupBy("root_id")
