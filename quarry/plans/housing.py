@@ -111,7 +111,7 @@ def rate_households(survey_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split survey lines into rated households and the quarantine.
 
     Households carry ``file_name, line_no, year, region, location, rating,
-    income`` and an ``owner`` flag.  Lines whose age is the invalid code are
+    income``, an ``owner`` flag and ``persons`` (floored at 0).  Lines whose age is the invalid code are
     dropped; other lines with a missing field or a field that is not a number
     (headers, short, empty lines) go to the quarantine with their file name,
     line number, text and reason."""
@@ -127,7 +127,8 @@ def rate_households(survey_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         ((F.col("_age") % 10) + persons + F.when(owner, 1).otherwise(2))
         .cast("double").alias("rating"),
         floor_below(F.col("_income"), 0, 0.0).cast("double").alias("income"),
-        owner.alias("owner"))
+        owner.alias("owner"),
+        persons.cast("int").alias("persons"))
     quarantine = kept.where(malformed).select(
         "file_name", "line_no", "year", "line",
         F.when(F.col("line") == "", F.lit("empty line"))
@@ -243,6 +244,26 @@ def housing_tenure_share(survey_lines: DataFrame) -> DataFrame:
             .withColumn("owner_share", F.col("owners") / F.col("households")))
 
 
+# Household-size bands: (largest size in the band, label); the last is open.
+PERSONS_BANDS = ((0, "none"), (1, "1"), (2, "2"), (4, "3-4"), (None, "5+"))
+
+
+def housing_persons_distribution(survey_lines: DataFrame) -> DataFrame:
+    """Households per region, survey year and household-size band (persons
+    after flooring), with the band's mean income."""
+    households, _ = rate_households(survey_lines)
+    band = None
+    for top, label in PERSONS_BANDS:
+        if top is None:
+            band = band.otherwise(F.lit(label))
+        elif band is None:
+            band = F.when(F.col("persons") <= top, F.lit(label))
+        else:
+            band = band.when(F.col("persons") <= top, F.lit(label))
+    return (households.groupBy("region", "year", band.alias("persons_band"))
+            .agg(F.count("*").alias("households"), F.avg("income").alias("avg_income")))
+
+
 def household_income_linear_fit(survey_lines: DataFrame) -> DataFrame:
     """Per year, ordinary least squares of income on rating: slope,
     intercept and coefficient of determination, from one aggregation."""
@@ -304,7 +325,7 @@ households AS (
          (age % 10 + CASE WHEN persons < 1 THEN 0 ELSE persons END
           + CASE WHEN contains(lower(tenure_s), 'own') THEN 1 ELSE 2 END)::DOUBLE AS rating,
          CASE WHEN inc < 0 THEN 0.0 ELSE inc END AS income,
-         contains(lower(tenure_s), 'own') AS owner
+         contains(lower(tenure_s), 'own') AS owner, persons
   FROM t
   WHERE coalesce(age <> -9, TRUE)
     AND age_s IS NOT NULL AND region_s IS NOT NULL AND persons_s IS NOT NULL
@@ -381,6 +402,15 @@ SELECT region, location, year, count(*) AS households,
 FROM households GROUP BY 1, 2, 3
 """
 
+HOUSING_PERSONS_DISTRIBUTION_SQL = "WITH " + _HOUSEHOLDS_SQL + """
+SELECT region, year,
+       CASE WHEN greatest(persons, 0) <= 0 THEN 'none' WHEN persons <= 1 THEN '1'
+            WHEN persons <= 2 THEN '2' WHEN persons <= 4 THEN '3-4' ELSE '5+' END
+         AS persons_band,
+       count(*) AS households, avg(income) AS avg_income
+FROM households GROUP BY 1, 2, 3
+"""
+
 HOUSEHOLD_INCOME_LINEAR_FIT_SQL = "WITH " + _HOUSEHOLDS_SQL + """
 SELECT year, count(*) AS households, regr_slope(income, rating) AS slope,
        regr_intercept(income, rating) AS intercept, regr_r2(income, rating) AS r2
@@ -457,3 +487,7 @@ def household_income_linear_fit_job(spark, root):
 
 def approx_household_income_quantiles_job(spark, root):
     return approx_household_income_quantiles(_lines(spark, root))
+
+
+def housing_persons_distribution_job(spark, root):
+    return housing_persons_distribution(_lines(spark, root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quarry.plans import housing as H
 from quarry.plans import population as P
 from quarry.plans import rentals as R
 from quarry.plans import stories as N
@@ -17,6 +18,8 @@ CASES = [
      P.STATE_CITY_SIZE_DISTRIBUTION_SQL),
     ("story_score_by_posting_hour", N.story_score_by_posting_hour_job,
      N.STORY_SCORE_BY_POSTING_HOUR_SQL),
+    ("housing_persons_distribution", H.housing_persons_distribution_job,
+     H.HOUSING_PERSONS_DISTRIBUTION_SQL),
 ]
 
 
