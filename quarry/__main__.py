@@ -12,6 +12,7 @@ Spark settings come from the usual configuration (``spark-defaults.conf``,
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from quarry.plans import casts, housing, population, rentals, stories
@@ -20,12 +21,17 @@ MODULES = (population, stories, housing, rentals, casts)
 
 
 def analyses() -> dict:
-    """Every ``<name>_job(spark, root, ...)`` function of the analysis modules."""
+    """Every ``<name>_job(spark, root, ...)`` function of the analysis modules
+    (ingest jobs that take a file path instead of a table folder are run from
+    Python)."""
     found = {}
     for module in MODULES:
         for attr in dir(module):
-            if attr.endswith("_job") and callable(getattr(module, attr)):
-                found[attr[: -len("_job")]] = getattr(module, attr)
+            fn = getattr(module, attr)
+            if attr.endswith("_job") and callable(fn):
+                params = list(inspect.signature(fn).parameters)
+                if params[:2] == ["spark", "root"]:
+                    found[attr[: -len("_job")]] = fn
     return dict(sorted(found.items()))
 
 

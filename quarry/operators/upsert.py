@@ -69,4 +69,4 @@ def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)

@@ -695,13 +695,30 @@ def fit_category_model(preferences: DataFrame, rank: int = 8, iterations: int =
 
 
 def recommend_categories(model, users: DataFrame, categories: int) -> DataFrame:
-    """Top ``categories`` categories per user from a fitted model, ranked."""
-    return (model.recommendForUserSubset(users, categories)
-            .select(F.col("user").cast("long").alias("customer_id"),
-                    F.posexplode("recommendations").alias("_pos", "_rec"))
+    """Top ``categories`` categories per user from a fitted model, ranked.
+
+    Categories are a fixed-size business table, so their factor vectors (one
+    short row per category) are read once and inlined as a literal array;
+    each user row then scores every category with column expressions and
+    keeps the best.  No join of users against categories is planned."""
+    factors = sorted((int(r["id"]), [float(v) for v in r["features"]])
+                     for r in model.itemFactors.collect())
+    table = F.array(*[F.struct(F.lit(cid).alias("item"),
+                               F.array(*[F.lit(v) for v in vec]).alias("f"))
+                      for cid, vec in factors])
+
+    def score(item):
+        dot = F.aggregate(F.zip_with(F.col("features"), item["f"], lambda a, b: a * b),
+                          F.lit(0.0), lambda acc, x: acc + x)
+        return F.struct((-dot).alias("neg_score"), item["item"].alias("item"))
+
+    ranked = F.slice(F.array_sort(F.transform(table, score)), 1, categories)
+    return (model.userFactors.join(users.select(F.col("user").alias("id")), "id", "left_semi")
+            .select(F.col("id").cast("long").alias("customer_id"),
+                    F.posexplode(ranked).alias("_pos", "_rec"))
             .select("customer_id", (F.col("_pos") + 1).alias("category_rank"),
                     F.col("_rec.item").cast("long").alias("category_id"),
-                    F.col("_rec.rating").cast("double").alias("score")))
+                    (-F.col("_rec.neg_score")).alias("score")))
 
 
 def renter_category_recommendations(rental: DataFrame, inventory: DataFrame, film: DataFrame,
