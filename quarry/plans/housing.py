@@ -176,8 +176,9 @@ def summary_lines(summary: DataFrame) -> tuple[Column, Column]:
 
 
 def housing_rating_index(survey_lines: DataFrame) -> DataFrame:
-    """The rating on the scale the original job published (mean rating
-    divided again by households, 4 decimals half up) and that times 10^4."""
+    """The rating on the published scale: the mean rating divided again by
+    the number of households (4 decimals, halves up), and that value times
+    10^4, for comparison with figures reported on that scale."""
     published = round_half_up(F.col("avg_rating") / F.col("households"), 4)
     return (housing_summary(survey_lines)
             .select(*CELL, published.alias("published_rating"))
@@ -287,7 +288,7 @@ def approx_household_income_quantiles(survey_lines: DataFrame,
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# Equivalent SQL, run against the same tables by the tests
 # --------------------------------------------------------------------------
 
 _YEAR_SQL = ("CASE WHEN file_name LIKE 'thads%' AND file_name LIKE '%.txt' THEN "

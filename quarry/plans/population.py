@@ -28,7 +28,7 @@ def city_name(col: Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-# SQL form of ``city_name`` used by the reference queries below.
+# SQL form of ``city_name``, used by the equivalent SQL kept beside each query.
 _CITY = "nullif(upper(regexp_replace(city, '^\\s+|\\s+$', '', 'g')), '')"
 
 
