@@ -22,3 +22,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table chosen at run time by its (optionally qualified) name.
+
+    The name is bound as a parameter of ``IDENTIFIER``, never pasted into
+    the SQL text, so a name cannot smuggle in other SQL."""
+    return spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})

@@ -254,3 +254,14 @@ def test_csv_job_fails_if_output_exists(spark):
     assert [tuple(r) for r in got] == [(3, "Solo", 90.0)]
     with pytest.raises(Exception):
         R.run_csv_export(spark, "category_average_length", csv_dir, out)
+
+
+def test_catalog_table_by_run_time_name(spark):
+    from quarry.sources.tables import read_catalog_table
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    save_table(spark.range(4), name)
+    assert read_catalog_table(spark, name).count() == 4
+    assert read_catalog_table(spark, f"default.{name}").count() == 4
+    with pytest.raises(Exception):
+        read_catalog_table(spark, f"{name}; DROP TABLE {name}").count()
+    assert spark.catalog.tableExists(name)
