@@ -164,7 +164,7 @@ def customers_with_without_category(rental: DataFrame, inventory: DataFrame,
     """Renters who rented a film whose category name wholly matches
     ``include`` and never one wholly matching ``exclude``.
 
-    The category patterns are evaluated on the 16-row category table first, so
+    The category patterns are evaluated on the small, fixed category table first, so
     only copies of flagged categories meet the rental fact table; the per
     customer flags are then one partially aggregated pass (maxima, so repeated
     and versioned rows need no de-duplication), and the result is semi-joined
@@ -663,6 +663,46 @@ FROM m JOIN stock s ON s.store_id = m.store_id
 """
 
 
+def renter_churn_by_month(rental: DataFrame, renters: DataFrame) -> DataFrame:
+    """Per home store and calendar month: renters active that month, renters
+    whose last rental ever falls in that month (they never rented again),
+    and that share.  The final month of the data is left out, since nobody
+    can be known to have stopped in it yet.
+
+    The data's final month is an uncorrelated scalar subquery: Spark
+    evaluates it once and compares each row with the value, without a join."""
+    months = (current_rentals(rental).where(F.col("customer_id").isNotNull())
+              .select("customer_id", month_start(F.col("rental_ts")).alias("month")))
+    home = renters.select("customer_id", "store_id")
+    active = (months.distinct().join(home, "customer_id")
+              .groupBy("store_id", "month").agg(F.count("*").alias("active_renters")))
+    last = (months.groupBy("customer_id").agg(F.max("month").alias("month"))
+            .join(home, "customer_id")
+            .groupBy("store_id", "month").agg(F.count("*").alias("churned")))
+    final = months.agg(F.max("month")).scalar()
+    return (active.join(last, ["store_id", "month"], "left")
+            .where(F.col("month") < final)
+            .select("store_id", "month", "active_renters",
+                    F.coalesce(F.col("churned"), F.lit(0)).alias("churned"),
+                    (F.coalesce(F.col("churned"), F.lit(0)) / F.col("active_renters"))
+                    .alias("churn_rate")))
+
+
+RENTER_CHURN_BY_MONTH_SQL = "WITH " + _CURRENT_RENTALS_SQL + """,
+m AS (SELECT DISTINCT customer_id, date_trunc('month', rental_ts)::DATE AS month
+      FROM current_rentals WHERE customer_id IS NOT NULL),
+a AS (SELECT r.store_id, m.month, count(*) AS active_renters
+      FROM m JOIN renters r ON r.customer_id = m.customer_id GROUP BY 1, 2),
+l AS (SELECT r.store_id, x.month, count(*) AS churned
+      FROM (SELECT customer_id, max(month) AS month FROM m GROUP BY 1) x
+      JOIN renters r ON r.customer_id = x.customer_id GROUP BY 1, 2)
+SELECT a.store_id, a.month, a.active_renters, coalesce(l.churned, 0) AS churned,
+       coalesce(l.churned, 0)::DOUBLE / a.active_renters AS churn_rate
+FROM a LEFT JOIN l ON l.store_id = a.store_id AND l.month = a.month
+WHERE a.month < (SELECT max(month) FROM m)
+"""
+
+
 # --------------------------------------------------------------------------
 # Recommendations
 # --------------------------------------------------------------------------
@@ -851,6 +891,10 @@ def store_inventory_turnover_job(spark, root):
     return store_inventory_turnover(*_t(spark, root, "rental", "inventory"))
 
 
+def renter_churn_by_month_job(spark, root):
+    return renter_churn_by_month(*_t(spark, root, "rental", "renters"))
+
+
 def current_rentals_job(spark, root):
     return current_rentals(read_table(spark, root, "rental"))
 
