@@ -14,7 +14,8 @@ from quarry.streaming.changelog import (
 
 def start_rental_daily_counts(spark: SparkSession, landing: str, inventory: DataFrame,
                               out_path: str, checkpoint: str, files_per_batch: int = 1,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              partitions: int | None = None) -> StreamingQuery:
     """Count distinct rentals per store of the copy and day of the rental.
 
     Each rental_id is admitted once (its first row with a parsable date;
@@ -30,7 +31,8 @@ def start_rental_daily_counts(spark: SparkSession, landing: str, inventory: Data
     daily = (first.join(inventory.select("inventory_id", "store_id"), "inventory_id")
              .groupBy("store_id", F.to_date("rental_ts").alias("day"))
              .agg(F.count("*").alias("rentals")))
-    return start_changelog(daily, out_path, checkpoint, available_now=available_now)
+    return start_changelog(daily, out_path, checkpoint, available_now=available_now,
+                           partitions=partitions)
 
 
 def current_rental_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -39,7 +41,8 @@ def current_rental_daily_counts(spark: SparkSession, out_path: str) -> DataFrame
 
 
 def start_open_rentals(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       partitions: int | None = None) -> StreamingQuery:
     """Keep per rental_id the version with the greatest ``last_update``; an
     older version arriving late cannot reopen a returned rental."""
     use_rocksdb_state(spark)
@@ -49,7 +52,8 @@ def start_open_rentals(spark: SparkSession, landing: str, out_path: str, checkpo
                        F.col("inventory_id"), F.col("customer_id"))
     latest = (rows.groupBy("rental_id").agg(F.max(version).alias("_v"))
               .select("rental_id", "_v.*"))
-    return start_changelog(latest, out_path, checkpoint, available_now=available_now)
+    return start_changelog(latest, out_path, checkpoint, available_now=available_now,
+                           partitions=partitions)
 
 
 def current_open_rentals(spark: SparkSession, out_path: str) -> DataFrame:

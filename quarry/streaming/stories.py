@@ -21,12 +21,14 @@ def _latest_snapshot(items: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def start_story_latest(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       partitions: int | None = None) -> StreamingQuery:
     """Upsert every micro batch of snapshots into the current items changelog."""
     use_rocksdb_state(spark)
     items = file_stream(spark, landing, STORIES, files_per_batch)
     return start_changelog(_latest_snapshot(items, ITEM_COLUMNS), out_path, checkpoint,
-                           available_now=available_now)
+                           available_now=available_now,
+                           partitions=partitions)
 
 
 def current_story_items(spark: SparkSession, out_path: str) -> DataFrame:
@@ -36,13 +38,15 @@ def current_story_items(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_story_counts_hourly(spark: SparkSession, landing: str, out_path: str,
                               checkpoint: str, files_per_batch: int = 1,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              partitions: int | None = None) -> StreamingQuery:
     """Track each id's latest type and posting hour; late and repeated
     snapshots update the id instead of adding to a count."""
     use_rocksdb_state(spark)
     items = file_stream(spark, landing, STORIES, files_per_batch)
     return start_changelog(_latest_snapshot(items, ["id", "type", "timestamp", "crawled_at"]),
-                           out_path, checkpoint, available_now=available_now)
+                           out_path, checkpoint, available_now=available_now,
+                           partitions=partitions)
 
 
 def current_story_counts_hourly(spark: SparkSession, out_path: str) -> DataFrame:
