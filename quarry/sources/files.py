@@ -14,6 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Write modes that never remove existing data.
+SAFE_MODES = ("errorifexists", "error", "append")
+
+
+def _safe(mode: str) -> str:
+    if mode.lower() not in SAFE_MODES:
+        raise ValueError(f"write mode {mode!r} could delete existing data; "
+                         f"use one of {SAFE_MODES} and a new folder per run")
+    return mode
+
+
 # Options shared by CSV reading and writing: one header line, RFC-4180 style
 # doubled quotes, no multi-line fields, and no silent trimming of values.
 _CSV_OPTIONS = {
@@ -48,7 +59,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     kept without another shuffle.  Only use it for results of bounded size.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).options(**_CSV_OPTIONS)
+    (out.write.mode(_safe(mode)).options(**_CSV_OPTIONS)
         .option("lineSep", "\n")
         .option("nullValue", "")
         .csv(path))
@@ -112,14 +123,14 @@ def write_keyed_text(df: DataFrame, key: Column, value: Column, path: str,
     """
     (df.orderBy(*order)
        .select(F.concat_ws("\t", key, value).alias("value"))
-       .write.mode(mode).text(path))
+       .write.mode(_safe(mode)).text(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     if partition_by:
         df = cluster_for_partitioned_write(df, partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(_safe(mode))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -265,3 +265,15 @@ def test_catalog_table_by_run_time_name(spark):
     with pytest.raises(Exception):
         read_catalog_table(spark, f"{name}; DROP TABLE {name}").count()
     assert spark.catalog.tableExists(name)
+
+
+def test_sinks_refuse_modes_that_delete(spark, scratch):
+    from quarry.sources.files import write_parquet
+    out = os.path.join(scratch, f"safe-{uuid.uuid4().hex[:8]}")
+    with pytest.raises(ValueError):
+        write_parquet(spark.range(2), out, mode="overwrite")
+    with pytest.raises(ValueError):
+        write_csv(spark.range(2), out, mode="overwrite")
+    write_parquet(spark.range(2), out)
+    write_parquet(spark.range(3), out, mode="append")
+    assert spark.read.parquet(out).count() == 5
