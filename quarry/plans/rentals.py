@@ -723,12 +723,15 @@ def fit_category_model(preferences: DataFrame, rank: int = 8, iterations: int =
     """Implicit-feedback ALS over (customer, category, rentals).  Ids are
     passed to ALS as integers, as it requires.  The factor RDDs are
     checkpointed every few iterations into the shared checkpoint folder, so a
-    lost executor does not replay the whole fit."""
+    lost executor does not replay the whole fit.  Categories form a small
+    fixed table, so their factors live in a single block; user factors keep
+    ALS's default blocking, which spreads them over the cluster."""
     from pyspark.ml.recommendation import ALS
     prepare_checkpoints(preferences.sparkSession)
     als = ALS(userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True,
               rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=seed,
-              nonnegative=True, coldStartStrategy="drop", checkpointInterval=5)
+              nonnegative=True, coldStartStrategy="drop", checkpointInterval=5,
+              numItemBlocks=1)
     return als.fit(preferences.select(F.col("customer_id").cast("int").alias("user"),
                                       F.col("category_id").cast("int").alias("item"),
                                       "rentals"))
