@@ -159,6 +159,28 @@ GROUP BY 1
 """
 
 
+def host_story_trend(stories: DataFrame) -> DataFrame:
+    """Current stories, distinct authors and mean score per linked host and
+    calendar year of posting, to follow which sites rise and fall."""
+    linked = (_current_stories(stories)
+              .where(F.col("url").isNotNull() & (F.col("url") != "")
+                     & F.col("url").contains("://")))
+    return (linked.groupBy(url_host(F.col("url")).alias("host"),
+                           F.year("timestamp").alias("year"))
+            .agg(F.count("*").alias("stories"),
+                 F.count_distinct("author").alias("authors"),
+                 F.avg("score").alias("avg_score")))
+
+
+HOST_STORY_TREND_SQL = "WITH " + _CURRENT_SQL + """
+SELECT regexp_replace(lower(regexp_extract(url, '://([^/:]*)', 1)), '^www\\.', '') AS host,
+       year(timestamp)::INTEGER AS year,
+       count(*) AS stories, count(DISTINCT author) AS authors, avg(score) AS avg_score
+FROM cur WHERE type = 'story' AND url IS NOT NULL AND url <> '' AND contains(url, '://')
+GROUP BY 1, 2
+"""
+
+
 def top_stories_per_month(stories: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-scoring current stories of each calendar month (ties
     to the smaller id), ranked from 1."""
@@ -411,3 +433,7 @@ def repeated_url_submissions_job(spark, root):
 
 def story_score_by_posting_hour_job(spark, root):
     return story_score_by_posting_hour(_stories(spark, root))
+
+
+def host_story_trend_job(spark, root):
+    return host_story_trend(_stories(spark, root))

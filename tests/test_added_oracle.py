@@ -19,6 +19,7 @@ CASES = [
      P.STATE_CITY_SIZE_DISTRIBUTION_SQL),
     ("story_score_by_posting_hour", N.story_score_by_posting_hour_job,
      N.STORY_SCORE_BY_POSTING_HOUR_SQL),
+    ("host_story_trend", N.host_story_trend_job, N.HOST_STORY_TREND_SQL),
     ("housing_persons_distribution", H.housing_persons_distribution_job,
      H.HOUSING_PERSONS_DISTRIBUTION_SQL),
 ]
