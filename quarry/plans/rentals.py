@@ -663,6 +663,31 @@ FROM m JOIN stock s ON s.store_id = m.store_id
 """
 
 
+def film_rental_seasonality(rental: DataFrame, inventory: DataFrame,
+                            film: DataFrame) -> DataFrame:
+    """Current rentals per film category and month of the year (1-12, all
+    years together) and their share of the category's rentals.  The share's
+    window runs over the aggregated rows only: at most twelve per category."""
+    per_cell = (current_rentals(rental).select("inventory_id", "rental_ts")
+                .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                .join(film.where(F.col("category_id").isNotNull())
+                      .select("film_id", "category_id"), "film_id")
+                .groupBy("category_id", F.month("rental_ts").alias("month_of_year"))
+                .agg(F.count("*").alias("rentals")))
+    total = F.sum("rentals").over(Window.partitionBy("category_id"))
+    return per_cell.withColumn("share", F.col("rentals") / total)
+
+
+FILM_RENTAL_SEASONALITY_SQL = "WITH " + _CURRENT_RENTALS_SQL + """,
+c AS (SELECT f.category_id, month(c.rental_ts)::INTEGER AS month_of_year, count(*) AS rentals
+      FROM current_rentals c JOIN inventory i ON i.inventory_id = c.inventory_id
+      JOIN film f ON f.film_id = i.film_id WHERE f.category_id IS NOT NULL GROUP BY 1, 2)
+SELECT category_id, month_of_year, rentals,
+       rentals::DOUBLE / sum(rentals) OVER (PARTITION BY category_id) AS share
+FROM c
+"""
+
+
 def renter_churn_by_month(rental: DataFrame, renters: DataFrame) -> DataFrame:
     """Per home store and calendar month: renters active that month, renters
     whose last rental ever falls in that month (they never rented again),
@@ -894,6 +919,10 @@ def store_inventory_turnover_job(spark, root):
     return store_inventory_turnover(*_t(spark, root, "rental", "inventory"))
 
 
+def film_rental_seasonality_job(spark, root):
+    return film_rental_seasonality(*_t(spark, root, "rental", "inventory", "film"))
+
+
 def renter_churn_by_month_job(spark, root):
     return renter_churn_by_month(*_t(spark, root, "rental", "renters"))
 

@@ -15,6 +15,7 @@ CASES = [
      R.CATEGORY_RETURN_COMPLIANCE_SQL),
     ("store_inventory_turnover", R.store_inventory_turnover_job, R.STORE_INVENTORY_TURNOVER_SQL),
     ("renter_churn_by_month", R.renter_churn_by_month_job, R.RENTER_CHURN_BY_MONTH_SQL),
+    ("film_rental_seasonality", R.film_rental_seasonality_job, R.FILM_RENTAL_SEASONALITY_SQL),
     ("state_city_size_distribution", P.state_city_size_distribution_job,
      P.STATE_CITY_SIZE_DISTRIBUTION_SQL),
     ("story_score_by_posting_hour", N.story_score_by_posting_hour_job,
