@@ -16,13 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.hashing import mix
+from quarry.llm.bloom import bloom_filter, may_contain
 from quarry.sources.tables import table_path
 
-# A block is eight 64-bit words, and a key sets one bit in each of them.
-BLOCK_WORDS = 8
-BITS_PER_RULE, MOST_BITS = 32, 1 << 27
-
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
@@ -38,33 +34,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _slots(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and bit masks of each key hash, one row per word of its block."""
-    keys = mix(keys.astype(np.uint64))
-    words = np.arange(BLOCK_WORDS, dtype=np.uint64)[:, None]
-    block = (keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-    bits = mix(keys + (words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
-    return block * np.uint64(BLOCK_WORDS) + words, np.uint64(1) << bits
-
-
-def bloom_filter(keys: DataFrame) -> np.ndarray:
-    """The filter of all strings in column ``key``: tasks turn keys into words,
-    words are combined by Spark, and at most MOST_BITS bits reach the driver."""
-    blocks = max(1, min(MOST_BITS, BITS_PER_RULE * keys.count()) // (64 * BLOCK_WORDS))
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, mask = _slots(batch.column(0).to_numpy(zero_copy_only=False), blocks)
-            yield pa.RecordBatch.from_arrays([pa.array(word.ravel().astype(np.int64)),
-                                              pa.array(mask.ravel().view(np.int64))], names=["word", "mask"])
-    rows = (keys.select(F.xxhash64("key").alias("hash")).mapInArrow(words, "word long, mask long")
-            .groupBy("word").agg(F.bit_or("mask").alias("mask")).collect())
-    out = np.zeros(blocks * BLOCK_WORDS, np.uint64)
-    for row in rows:
-        out[row["word"]] = row["mask"] & 0xFFFFFFFFFFFFFFFF
-    return out
-
-
 def _possible(keys: DataFrame, bits: np.ndarray) -> DataFrame:
     """Rows of (url, keys) with the keys that the filter lets pass, exploded."""
     shared = keys.sparkSession.sparkContext.broadcast(bits)
@@ -73,8 +42,7 @@ def _possible(keys: DataFrame, bits: np.ndarray) -> DataFrame:
         filled = shared.value
         for batch in batches:
             url, key, hashes = batch.columns
-            words, masks = _slots(hashes.flatten().to_numpy(zero_copy_only=False), len(filled) // BLOCK_WORDS)
-            hit = np.flatnonzero(((filled[words] & masks) == masks).all(axis=0))
+            hit = np.flatnonzero(may_contain(filled, hashes.flatten().to_numpy(zero_copy_only=False)))
             owner = np.repeat(np.arange(len(url)), np.diff(key.offsets.to_numpy()))[hit]
             yield pa.RecordBatch.from_arrays([url.take(pa.array(owner)), key.flatten().take(pa.array(hit))],
                                              names=["_url", "_key"])
@@ -104,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     distinct = pages.select(F.col(f"`{url}`").alias("_url")).where(F.col("_url").contains("://")).distinct()
     keys = (distinct.select("_url", url_host(F.col("_url")).alias("_h"), url_path(F.col("_url")).alias("_p"))
             .select("_url", F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda p: F.concat(s, p)))).alias("_keys")))
-    best = (_possible(keys, bloom_filter(listed.withColumnRenamed("_key", "key"))).join(listed, "_key")
+    best = (_possible(keys, bloom_filter(listed.select(F.xxhash64("_key")))).join(listed, "_key")
             .groupBy("_url").agg(F.max(F.struct(F.length("_key"), F.length("_host"), "_key", "_verdict")).alias("_best")))
     return (pages.join(best, F.col(f"`{url}`") == F.col("_url"), "left")
             .withColumns({"host": url_host(F.col(f"`{url}`")), "path": url_path(F.col(f"`{url}`")), "rule": F.col("_best._key"),
