@@ -169,19 +169,11 @@ def links_between(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pivots_per_list, short = pivots_per_list * 8, SHORT_WORK
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      size: int = 5, percent: int = 80) -> DataFrame:
-    """Append ``n_shingles`` and ``component_id`` to (key, text key) rows.
-
-    Two documents are linked when the intersection of their sets of
-    ``size``-word n-grams is at least ``percent`` hundredths of the union;
-    ``component_id`` is the smallest key reachable by links.  Words are parted
-    by white space, with A to Z lower-cased.  Null texts and texts without
-    words have empty sets and are linked with nothing.  Returns ``key``,
-    ``text_key``, ``n_shingles`` and ``component_id``, one row per document,
-    repeated rows and null keys included.
-    """
-    source = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(f"`{text}`").alias("text"))
+def classify(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """One row per document: ``key``, ``text_key``, ``n_shingles`` and its
+    ``class``, which is null for documents without words."""
+    source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
+                         F.col(f"`{text}`").cast("string").alias("text"))
     rows = cut(indexed_sets(source, "text", size, percent).drop("text"))
     distinct = (rows.where("set_key is not null").groupBy("set_key")
                 .agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"), F.min("text_key").alias("text_key")))
@@ -189,20 +181,47 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = index.groupBy("token").count().where("count > 1").select("token")
     lists = cut(index.join(shared, "token").withColumn("block", F.floor(F.col("position") / POSITIONS_PER_BLOCK)))
     wanted = cut(lists.select("set_key").distinct().join(distinct.select("set_key", "text_key"), "set_key"))
-    sets = cut(full_sets(source, wanted, "text", size))
-    links = links_between(lists, sets, percent)
-    out = rows.select("key", "text_key", "n_shingles", "set_key")
+    links = links_between(lists, cut(full_sets(source, wanted, "text", size)), percent)
+    rows = rows.select("key", "text_key", "n_shingles", "set_key")
     if links is None:
-        classes = rows.select("set_key").where("false").withColumn("class", F.col("set_key"))
-    else:
-        classes = connected_components(links).toDF("set_key", "class")
-    out = out.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
-    first = out.where("class is not null").groupBy("class").agg(F.min("key").alias("component_id"))
-    return (out.join(first, "class", "left")
-            .select(F.col("key").alias(key), "text_key", "n_shingles", F.coalesce("component_id", "key").alias("component_id")))
+        return rows.withColumnRenamed("set_key", "class")
+    return (rows.join(connected_components(links).toDF("set_key", "class"), "set_key", "left")
+            .withColumn("class", F.coalesce("class", "set_key")).drop("set_key"))
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                      size: int = 5, percent: int = 80) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` of every document.
+
+    Two documents are linked when the intersection of their sets of
+    ``size``-word n-grams is at least ``percent`` hundredths of the union;
+    ``component_id`` is the smallest key reachable by links.  Words are parted
+    by white space, with A to Z lower-cased.  Null texts and texts without
+    words have empty sets and are linked with nothing.  All rows stay, repeated
+    rows and null keys included; other columns are ignored.
+    """
+    rows = classify(docs, key, text, size, percent)
+    first = rows.where("class is not null").groupBy("class").agg(F.min("key").alias("component_id"))
+    return (rows.join(first, "class", "left")
+            .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")))
+
+
+def keep_one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                           size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class of linked
+    documents the one with the smallest key stays (a null key comes last), and
+    every document without words."""
+    chosen = (classify(docs, key, text, size, percent).where("class is not null").groupBy("class")
+              .agg(F.min(F.struct(F.col("key").isNull(), "key", "text_key")).alias("one"))
+              .select(F.col("one.key").alias("_key"), F.col("one.text_key").alias("_text_key")))
+    has_words = F.coalesce(F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (docs.where(has_words).withColumn("_text", F.xxhash64(F.col(f"`{text}`")))
+            .join(chosen, (F.col("_text") == F.col("_text_key")) & F.col(f"`{key}`").eqNullSafe(F.col("_key")))
+            .dropDuplicates(["_text"]).select(*[f"`{c}`" for c in docs.columns]))
+    return kept.unionByName(docs.where(~has_words))
 
 
 def similarity_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word n-grams."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    return similar_documents(docs, size=3, percent=90).drop("text_key")
+    return similar_documents(docs, size=3, percent=90)
