@@ -101,10 +101,10 @@ def indexed_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFra
     return append_text_columns(docs, text, "n_shingles long, set_key long, tokens array<long>", make)
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataFrame:
-    """``set_key`` and ``tokens`` (all of them) for the texts whose hash is in
-    ``wanted``.  A Bloom filter leaves out most other texts before any shuffle."""
-    bits = docs.sparkSession.sparkContext.broadcast(bloom_filter(wanted.select("text_key")))
+def full_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """All ``tokens`` of the texts (text_key, text) whose key is in the only
+    column of ``wanted``.  A Bloom filter drops other texts before any shuffle."""
+    bits = texts.sparkSession.sparkContext.broadcast(bloom_filter(wanted))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -113,13 +113,12 @@ def full_sets(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataF
             for a, b in bounded_slices(batch.column(1)):
                 sets = shingle_sets(batch.column(1).slice(a, b - a), size, powers)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                                 names=["text_key", "tokens"])
-    sets = (docs.select(F.xxhash64(text).alias("text_key"), F.col(f"`{text}`").cast("string"))
-            .mapInArrow(make, "text_key long, tokens array<long>"))
-    return sets.join(wanted, "text_key").groupBy("set_key").agg(F.first("tokens").alias("tokens"))
+                                                 names=["set_id", "tokens"])
+    return (texts.mapInArrow(make, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
+            .join(wanted, "set_id", "left_semi"))
 
 
-def links_between(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_between(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Links (``src``, ``dst``) that join all similar sets of the index lists,
     as far as needed to connect each class.
 
@@ -128,10 +127,11 @@ def links_between(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Lists within one class are done too.  One pivot comes first, then more; a
     list that needs at most SHORT_WORK further comparisons gets them at once."""
     links, pivots_per_list, short = None, 1, 0
-    classes = sets.select("set_key", F.col("set_key").alias("class"))
-    checked = None
+    members = cut(lists.select("set_id").distinct())
+    classes = members.withColumn("class", F.col("set_id"))
+    checked = sets = None
     while True:
-        now = lists.join(classes, "set_key")
+        now = lists.join(classes, "set_id")
         main = (now.groupBy("token", "class").count().groupBy("token")
                 .agg(F.max(F.struct("count", "class")).alias("main"), F.sum("count").alias("members"))
                 .where("members > main.count")
@@ -141,31 +141,37 @@ def links_between(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if now.isEmpty():
             return links
         # One order for all lists, so that lists of one group agree on their pivots.
-        rank = F.row_number().over(Window.partitionBy("token").orderBy(F.xxhash64("set_key"), "set_key"))
+        rank = F.row_number().over(Window.partitionBy("token").orderBy(F.xxhash64("set_id"), "set_id"))
         pivots = cut(now.where("class != main").withColumn("rank", rank)
                      .where((F.col("rank") <= pivots_per_list) | (F.col("work") <= short)))
         last = F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK)
-        asking = pivots.select("token", F.col("set_key").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
+        asking = pivots.select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
                                F.col("class").alias("class_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
         both = F.col("n_src") + F.col("n")
         room = F.least(F.col("n_src") - F.col("at_src"), F.col("n") - F.col("position"))
         pairs = (asking.join(now, ["token", "block"]).where("class != class_src")
                  .where((100 * F.least("n_src", "n") >= percent * F.greatest("n_src", "n")) & ((100 + percent) * room >= percent * both))
-                 .select(F.least("src", "set_key").alias("src"), F.greatest("src", "set_key").alias("dst")).distinct())
+                 .select(F.least("src", "set_id").alias("src"), F.greatest("src", "set_id").alias("dst")).distinct())
         if checked is not None:
             pairs = pairs.join(checked, ["src", "dst"], "left_anti")
         pairs = cut(pairs)
         checked = pairs if checked is None else checked.unionByName(pairs)
-        left = sets.select(F.col("set_key").alias("src"), F.col("tokens").alias("a"))
-        right = sets.select(F.col("set_key").alias("dst"), F.col("tokens").alias("b"))
+        # Whole sets are fetched only for members of a pair.
+        ends = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+        if sets is not None:
+            ends = ends.join(sets, "set_id", "left_anti")
+        more = cut(full_sets(texts, ends, size))
+        sets = more if sets is None else sets.unionByName(more)
+        left = sets.select(F.col("set_id").alias("src"), F.col("tokens").alias("a"))
+        right = sets.select(F.col("set_id").alias("dst"), F.col("tokens").alias("b"))
         common = F.size(F.array_intersect("a", "b"))
         new = cut(pairs.join(left, "src").join(right, "dst")
                   .where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst"))
         links = new if links is None else cut(links.unionByName(new))
         found = connected_components(links)
-        classes = cut(sets.select("set_key").join(found.toDF("set_key", "class"), "set_key", "left")
-                      .withColumn("class", F.coalesce("class", "set_key")))
-        lists = now.select(*lists.columns).join(pivots.select("token", "set_key"), ["token", "set_key"], "left_anti")
+        classes = cut(members.join(found.toDF("set_id", "class"), "set_id", "left")
+                      .withColumn("class", F.coalesce("class", "set_id")))
+        lists = now.select(*lists.columns).join(pivots.select("token", "set_id"), ["token", "set_id"], "left_anti")
         pivots_per_list, short = pivots_per_list * 8, SHORT_WORK
 
 
@@ -175,18 +181,18 @@ def classify(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
                          F.col(f"`{text}`").cast("string").alias("text"))
     rows = cut(indexed_sets(source, "text", size, percent).drop("text"))
-    distinct = (rows.where("set_key is not null").groupBy("set_key")
-                .agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"), F.min("text_key").alias("text_key")))
-    index = distinct.select("set_key", "n", F.posexplode("tokens").alias("position", "token"))
+    # The text with the smallest key stands for all texts with the same set.
+    filled = rows.where("set_key is not null").groupBy("set_key")
+    distinct = filled.agg(F.min("text_key").alias("set_id"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"))
+    index = distinct.select("set_id", "n", F.posexplode("tokens").alias("position", "token"))
     shared = index.groupBy("token").count().where("count > 1").select("token")
     lists = cut(index.join(shared, "token").withColumn("block", F.floor(F.col("position") / POSITIONS_PER_BLOCK)))
-    wanted = cut(lists.select("set_key").distinct().join(distinct.select("set_key", "text_key"), "set_key"))
-    links = links_between(lists, cut(full_sets(source, wanted, "text", size)), percent)
-    rows = rows.select("key", "text_key", "n_shingles", "set_key")
-    if links is None:
-        return rows.withColumnRenamed("set_key", "class")
-    return (rows.join(connected_components(links).toDF("set_key", "class"), "set_key", "left")
-            .withColumn("class", F.coalesce("class", "set_key")).drop("set_key"))
+    links = links_between(lists, source.select("text_key", "text"), size, percent)
+    rows = rows.select("key", "text_key", "n_shingles", "set_key").join(filled.agg(F.min("text_key").alias("class")), "set_key", "left")
+    if links is not None:
+        found = connected_components(links).toDF("class", "_class")
+        rows = rows.join(found, "class", "left").withColumn("class", F.coalesce("_class", "class")).drop("_class")
+    return rows.drop("set_key")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
