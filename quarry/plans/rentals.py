@@ -446,14 +446,18 @@ def film_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def film_rental_rank_by_category(rental: DataFrame, inventory: DataFrame,
-                                 film: DataFrame, k: int = 5) -> DataFrame:
+                                 film: DataFrame, k: int | None = 5) -> DataFrame:
     """The ``k`` most-rented films of each category (ties to the smaller
-    film_id), ranked from 1."""
+    film_id), ranked from 1; all rented films if ``k`` is None."""
     counts = film_rentals(rental, inventory).join(
         film.where(F.col("category_id").isNotNull()).select("film_id", "category_id", "title"),
         "film_id")
-    ranked = top_k_per_group(counts, "category_id", k,
-                             F.col("rentals").desc(), F.col("film_id").asc())
+    order = F.col("rentals").desc(), F.col("film_id").asc()
+    if k is None:
+        place = F.row_number().over(Window.partitionBy("category_id").orderBy(*order))
+        ranked = counts.withColumn("rank", place)
+    else:
+        ranked = top_k_per_group(counts, "category_id", k, *order)
     return ranked.select("category_id", "rank", "film_id", "title", "rentals")
 
 
@@ -790,32 +794,38 @@ def recommend_categories(model, users: DataFrame, categories: int) -> DataFrame:
 
 
 def renter_category_recommendations(rental: DataFrame, inventory: DataFrame, film: DataFrame,
-                                    renters: DataFrame, categories: int = 3, films: int = 5,
-                                    shortlist: int = 25) -> DataFrame:
+                                    renters: DataFrame, categories: int = 3,
+                                    films: int = 5) -> DataFrame:
     """For every renter with rental history: the ``categories`` film
     categories an implicit-feedback ALS model scores highest for them, and in
-    each, up to ``films`` films from the category's ``shortlist`` best sellers
-    that they have not rented yet, best sellers first.
+    each, the ``films`` best-selling films that they have not rented yet (all
+    that are left, if fewer), best sellers first.
 
     Columns: customer_id, category_rank, category_id, score, film_rank,
     film_id, title.  The model learns from everyone's rentals.  ALS's top-k
-    step works on blocks of user and category factors; the film step joins
-    each recommended category to its fixed-length best-seller list, so work
-    and output grow linearly with the number of renters."""
+    step works on blocks of user and category factors.  A renter who has rented
+    n films of a category finds enough others among its first n + ``films``
+    best sellers, so only those ranks are joined, and work grows with rental
+    history."""
     prefs = category_preferences(rental, inventory, film)
     model = fit_category_model(prefs)
     users = (renters.select(F.col("customer_id").cast("int").alias("user"))
              .join(prefs.select(F.col("customer_id").cast("int").alias("user")).distinct(),
                    "user", "left_semi"))
     recs = recommend_categories(model, users, categories)
-    best_sellers = (film_rental_rank_by_category(rental, inventory, film, shortlist)
+    best_sellers = (film_rental_rank_by_category(rental, inventory, film, k=None)
                     .select("category_id", F.col("rank").alias("_seller_rank"), "film_id",
                             "title"))
     seen = (rental.where(F.col("customer_id").isNotNull())
             .select("customer_id", "inventory_id").distinct()
             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
             .select("customer_id", "film_id").distinct())
-    fresh = (recs.join(best_sellers, "category_id")
+    rented = (seen.join(film.select("film_id", "category_id"), "film_id")
+              .groupBy("customer_id", "category_id").agg(F.count("*").alias("_rented")))
+    ranks = F.sequence(F.lit(1), (F.coalesce("_rented", F.lit(0)) + films).cast("int"))
+    fresh = (recs.join(rented, ["customer_id", "category_id"], "left")
+             .withColumn("_seller_rank", F.explode(ranks)).drop("_rented")
+             .join(best_sellers, ["category_id", "_seller_rank"])
              .join(seen, ["customer_id", "film_id"], "left_anti"))
     picked = top_k_per_group(fresh, ["customer_id", "category_id"], films,
                              F.col("_seller_rank").asc(), rank_col="film_rank")
@@ -905,10 +915,10 @@ def approx_heavy_renters_job(spark, root, share=0.01):
     return approx_heavy_renters(read_table(spark, root, "rental"), share)
 
 
-def renter_category_recommendations_job(spark, root, categories=3, films=5, shortlist=25):
+def renter_category_recommendations_job(spark, root, categories=3, films=5):
     return renter_category_recommendations(
         *_t(spark, root, "rental", "inventory", "film", "renters"),
-        categories=categories, films=films, shortlist=shortlist)
+        categories=categories, films=films)
 
 
 def category_return_compliance_job(spark, root):

@@ -127,3 +127,18 @@ def test_recommendations_are_unrented_best_sellers(spark):
     seen = set(con.execute("SELECT DISTINCT r.customer_id, i.film_id FROM rental r "
                            "JOIN inventory i ON i.inventory_id = r.inventory_id").fetchall())
     assert not any((r["customer_id"], r["film_id"]) in seen for r in rows)
+
+
+def test_busy_renters_get_all_suggestions_available(spark):
+    root = scale_dir("sf0.01")
+    got = {}
+    for r in R.renter_category_recommendations_job(spark, root).collect():
+        key = (r["customer_id"], r["category_id"])
+        got[key] = got.get(key, 0) + 1
+    con = duck(root)
+    sold = dict(con.execute("SELECT category_id, count(*) FROM film WHERE film_id IN (SELECT i.film_id FROM inventory i "
+                            "JOIN rental r USING (inventory_id)) GROUP BY 1").fetchall())
+    seen = {(c, k): n for c, k, n in con.execute(
+        "SELECT r.customer_id, f.category_id, count(DISTINCT f.film_id) FROM rental r JOIN inventory i USING (inventory_id) "
+        "JOIN film f ON f.film_id = i.film_id GROUP BY 1, 2").fetchall()}
+    assert all(n == min(5, sold[key[1]] - seen.get(key, 0)) for key, n in got.items())
