@@ -27,8 +27,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the snapshots under ``path`` whose write was committed."""
+def committed_versions(spark: SparkSession, path: str, dead_too: bool = False) -> list[int]:
+    """Numbers of the snapshots under ``path`` whose write was committed, and
+    with ``dead_too`` also those of runs that died while writing."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
         return []
@@ -36,7 +37,7 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if dead_too or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -61,7 +62,8 @@ def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame,
     current = read_current(spark, path)
     rows = incoming if current is None else current.unionByName(incoming)
     merged = latest_per_key(rows, key, order)
-    versions = committed_versions(spark, path)
+    # A dead run's folder stays as it is; its number is never used again.
+    versions = committed_versions(spark, path, dead_too=True)
     target = version_path(path, (versions[-1] if versions else 0) + 1)
     if partition_by:
         merged = cluster_for_partitioned_write(merged, list(partition_by))

@@ -89,13 +89,17 @@ def parse_survey_lines(survey_lines: DataFrame) -> DataFrame:
     return split.select("file_name", "line_no", "line", "year", *picked)
 
 
+NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,2})?\s*$"
+
+
 def _typed(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "*",
         F.col("age_s").try_cast("int").alias("_age"),
         F.col("region_s").try_cast("int").alias("_region"),
         F.col("persons_s").try_cast("int").alias("_persons"),
-        F.col("income_s").try_cast("double").alias("_income"))
+        # A cast alone would take "NaN", "Infinity" and "5d" for numbers.
+        F.when(F.col("income_s").rlike(NUMBER), F.col("income_s").try_cast("double")).alias("_income"))
 
 
 def _malformed(typed: DataFrame) -> Column:

@@ -106,7 +106,7 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"refusing to replace managed table {name!r}")
-        spark.sql(f"DROP TABLE `{name}`")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
         spark.catalog.recoverPartitions(name)
