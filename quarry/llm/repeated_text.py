@@ -87,7 +87,9 @@ def _scan(texts: DataFrame, schema: str, work) -> DataFrame:
         for batch in batches:
             for a, b in bounded_slices(batch.column(1)):
                 part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in work(part.column(0).to_numpy(), part.column(1), powers)], names=names)
+                found = work(part.column(0).to_numpy(), part.column(1), powers)
+                if len(found[0]):  # an empty list of bytes has no Arrow type
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=names)
     return texts.mapInArrow(run, schema)
 
 
