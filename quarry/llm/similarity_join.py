@@ -118,9 +118,16 @@ def full_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             .join(wanted, "set_id", "left_semi"))
 
 
-def links_between(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Links (``src``, ``dst``) that join all similar sets of the index lists,
-    as far as needed to connect each class.
+def gather(so_far: DataFrame | None, more: DataFrame) -> DataFrame:
+    """Both frames in one, in no more partitions than a shuffle has."""
+    if so_far is None:
+        return more
+    return so_far.unionByName(more).coalesce(int(more.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``class`` of every ``set_id`` in the index lists: the smallest id
+    among the sets that links connect with it.
 
     Every round takes members of each list as pivots, compares them with all
     members of other classes, and removes them from the list: they are done.
@@ -139,7 +146,7 @@ def links_between(lists: DataFrame, texts: DataFrame, size: int, percent: int) -
                         (F.col("members") * (F.col("members") - F.col("main.count"))).alias("work")))
         now = cut(now.join(main, "token"))
         if now.isEmpty():
-            return links
+            return classes
         # One order for all lists, so that lists of one group agree on their pivots.
         rank = F.row_number().over(Window.partitionBy("token").orderBy(F.xxhash64("set_id"), "set_id"))
         pivots = cut(now.where("class != main").withColumn("rank", rank)
@@ -155,22 +162,22 @@ def links_between(lists: DataFrame, texts: DataFrame, size: int, percent: int) -
         if checked is not None:
             pairs = pairs.join(checked, ["src", "dst"], "left_anti")
         pairs = cut(pairs)
-        checked = pairs if checked is None else checked.unionByName(pairs)
+        checked = gather(checked, pairs)
         # Whole sets are fetched only for members of a pair.
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
         if sets is not None:
             ends = ends.join(sets, "set_id", "left_anti")
-        more = cut(full_sets(texts, ends, size))
-        sets = more if sets is None else sets.unionByName(more)
+        sets = gather(sets, cut(full_sets(texts, ends, size)))
         left = sets.select(F.col("set_id").alias("src"), F.col("tokens").alias("a"))
         right = sets.select(F.col("set_id").alias("dst"), F.col("tokens").alias("b"))
         common = F.size(F.array_intersect("a", "b"))
         new = cut(pairs.join(left, "src").join(right, "dst")
                   .where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst"))
-        links = new if links is None else cut(links.unionByName(new))
-        found = connected_components(links)
-        classes = cut(members.join(found.toDF("set_id", "class"), "set_id", "left")
-                      .withColumn("class", F.coalesce("class", "set_id")))
+        if not new.isEmpty():
+            links = gather(links, new)
+            found = connected_components(links)
+            classes = cut(members.join(found.toDF("set_id", "class"), "set_id", "left")
+                          .withColumn("class", F.coalesce("class", "set_id")))
         lists = now.select(*lists.columns).join(pivots.select("token", "set_id"), ["token", "set_id"], "left_anti")
         pivots_per_list, short = pivots_per_list * 8, SHORT_WORK
 
@@ -187,12 +194,9 @@ def classify(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     index = distinct.select("set_id", "n", F.posexplode("tokens").alias("position", "token"))
     shared = index.groupBy("token").count().where("count > 1").select("token")
     lists = cut(index.join(shared, "token").withColumn("block", F.floor(F.col("position") / POSITIONS_PER_BLOCK)))
-    links = links_between(lists, source.select("text_key", "text"), size, percent)
+    found = linked_classes(lists, source.select("text_key", "text"), size, percent).toDF("class", "_class")
     rows = rows.select("key", "text_key", "n_shingles", "set_key").join(filled.agg(F.min("text_key").alias("class")), "set_key", "left")
-    if links is not None:
-        found = connected_components(links).toDF("class", "_class")
-        rows = rows.join(found, "class", "left").withColumn("class", F.coalesce("_class", "class")).drop("_class")
-    return rows.drop("set_key")
+    return rows.join(found, "class", "left").withColumn("class", F.coalesce("_class", "class")).drop("_class", "set_key")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
