@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXPORT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EXPORT_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def parse_ts(col: Column, fmt: str = EXPORT_TS_FORMAT) -> Column:
-    """Parse text as a wall-clock timestamp (no time zone); null when the
-    text does not match the format or names an impossible date."""
-    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+def parse_ts(col: Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a wall-clock timestamp; null when the
+    text has another form or names an impossible date.  The session's time
+    zone plays no part, so hours skipped by a clock change stay as written."""
+    return F.when(col.rlike(EXPORT_TS), col.try_cast("timestamp_ntz"))
 
 
 def parse_date_part(col: Column) -> Column:
@@ -25,7 +26,9 @@ def month_start(ts: Column) -> Column:
 
 
 def whole_hours(start: Column, end: Column) -> Column:
-    """Whole hours from ``start`` to ``end``, rounded down (toward minus
-    infinity), as a long."""
-    seconds = F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))
+    """Whole hours from ``start`` to ``end`` by the clock on the wall, rounded
+    down (toward minus infinity), as a long."""
+    def second_of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    seconds = F.datediff(end, start).cast("long") * 86400 + second_of_day(end) - second_of_day(start)
     return F.floor(seconds / F.lit(3600)).cast("long")

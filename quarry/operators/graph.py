@@ -60,16 +60,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     while True:
         offered = (both.join(labels.withColumnRenamed("node", "nbr")
                              .withColumnRenamed("label", "_offer"), "nbr")
-                   .select("node", F.col("_offer").alias("label")))
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+                   .select("node", F.col("_offer").alias("label"), F.lit(None).alias("old")))
+        best = (offered.unionByName(labels.withColumn("old", F.col("label"))).groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         jumped = (best.join(best.select(F.col("node").alias("label"),
                                         F.col("label").alias("_via")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_via", "label")).alias("label")))
+                  .select("node", F.least("label", F.coalesce("_via", "label")).alias("label"), "old"))
         jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.drop("old")
+        if jumped.where("label != old").isEmpty():
             return labels
 
 
@@ -80,7 +79,7 @@ def bfs_levels(edges: DataFrame, source, src: str = "src", dst: str = "dst") ->
     Frontier expansion: each round joins only the newest frontier to the
     edges and removes nodes already reached, so every edge is expanded once.
     """
-    adj = edges.select(F.col(src).alias("node"), F.col(dst).alias("next"))
+    adj = _cut(edges.select(F.col(src).alias("node"), F.col(dst).alias("next")))
     start = adj.where(F.col("node") == F.lit(source)).select("node").limit(1)
     reached = _cut(start.withColumn("level", F.lit(0)))
     frontier = reached

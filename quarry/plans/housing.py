@@ -10,7 +10,7 @@ and year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import floor_below, round_half_up
@@ -220,10 +220,9 @@ def housing_trend(survey_lines: DataFrame) -> DataFrame:
     """Summary rows with each sub-region's peak income year (ties to the
     later year; null when every income is null)."""
     summary = housing_summary(survey_lines)
-    peaks = (summary.where(F.col("avg_income").isNotNull())
-             .groupBy("region", "location")
-             .agg(F.max(F.struct("avg_income", "year"))["year"].alias("peak_year")))
-    return (summary.join(peaks, ["region", "location"], "left")
+    known = F.when(F.col("avg_income").isNotNull(), F.struct("avg_income", "year"))
+    peak = F.max(known).over(Window.partitionBy("region", "location"))
+    return (summary.withColumn("peak_year", peak["year"])
             .select(*CELL, "households", "avg_rating", "avg_income", "peak_year")
             .orderBy(*CELL))
 

@@ -80,16 +80,18 @@ def rental_ingest_job(spark: SparkSession, csv_path: str, table_path: str | None
                       quarantine_path: str | None = None) -> DataFrame:
     """Load exported rental rows (headed CSV, bound by position to the
     declared schema), quarantine rows whose rental date does not parse, and
-    upsert the rest into the rentals table at ``table_path`` (by default a new
-    table), partitioned by rental month: per rental_id the latest
-    ``last_update`` wins, so re-running with the same rows changes nothing.
-    Returns the table after the merge."""
+    upsert all into the table at ``table_path`` (by default a new table),
+    partitioned by rental month: per rental_id the latest ``last_update``
+    wins, so re-running with the same rows changes nothing.  A version without
+    a rental date also replaces older ones; it is stored under the month of
+    its update and left out of the rentals returned."""
     rows = read_csv(spark, csv_path, schemas.RENTAL)
     write_parquet(unparsable_rentals(rows), quarantine_path or fresh_path(spark, "rental_quarantine"))
-    current = current_rentals(rows).withColumn("rental_month", month_start(F.col("rental_ts")))
+    current = (rental_versions(rows).select(*CURRENT_RENTAL_COLUMNS)
+               .withColumn("rental_month", month_start(F.coalesce("rental_ts", "last_update"))))
     table = upsert_latest(spark, table_path or fresh_path(spark, "rentals"), current,
                           "rental_id", "last_update", partition_by=["rental_month"])
-    return table.select(*CURRENT_RENTAL_COLUMNS)
+    return table.where("rental_ts is not null").select(*CURRENT_RENTAL_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -702,19 +704,15 @@ def renter_churn_by_month(rental: DataFrame, renters: DataFrame) -> DataFrame:
     evaluates it once and compares each row with the value, without a join."""
     months = (current_rentals(rental).where(F.col("customer_id").isNotNull())
               .select("customer_id", month_start(F.col("rental_ts")).alias("month")))
-    home = renters.select("customer_id", "store_id")
-    active = (months.distinct().join(home, "customer_id")
-              .groupBy("store_id", "month").agg(F.count("*").alias("active_renters")))
-    last = (months.groupBy("customer_id").agg(F.max("month").alias("month"))
-            .join(home, "customer_id")
-            .groupBy("store_id", "month").agg(F.count("*").alias("churned")))
+    last = F.max("month").over(Window.partitionBy("customer_id"))
     final = months.agg(F.max("month")).scalar()
-    return (active.join(last, ["store_id", "month"], "left")
+    return (months.distinct().withColumn("last", last)
+            .join(renters.select("customer_id", "store_id"), "customer_id")
+            .groupBy("store_id", "month")
+            .agg(F.count("*").alias("active_renters"),
+                 F.count_if(F.col("month") == F.col("last")).alias("churned"))
             .where(F.col("month") < final)
-            .select("store_id", "month", "active_renters",
-                    F.coalesce(F.col("churned"), F.lit(0)).alias("churned"),
-                    (F.coalesce(F.col("churned"), F.lit(0)) / F.col("active_renters"))
-                    .alias("churn_rate")))
+            .withColumn("churn_rate", F.col("churned") / F.col("active_renters")))
 
 
 RENTER_CHURN_BY_MONTH_SQL = "WITH " + _CURRENT_RENTALS_SQL + """,

@@ -12,32 +12,34 @@ from quarry.streaming.changelog import (
     file_stream, read_changelog, start_changelog, use_rocksdb_state)
 
 
-def start_rental_daily_counts(spark: SparkSession, landing: str, inventory: DataFrame,
-                              out_path: str, checkpoint: str, files_per_batch: int = 1,
+def start_rental_daily_counts(spark: SparkSession, landing: str, out_path: str,
+                              checkpoint: str, files_per_batch: int = 1,
                               available_now: bool = True,
                               partitions: int | None = None) -> StreamingQuery:
-    """Count distinct rentals per store of the copy and day of the rental.
+    """Count distinct rentals per copy and day of the rental.
 
     Each rental_id is admitted once (its first row with a parsable date;
-    later versions and repeats are dropped by the deduplication state), then
-    joined to the static inventory for its store and added to its own day's
-    count however late it arrives."""
+    later versions and repeats are dropped by the deduplication state) and
+    added to its own day's count however late it arrives.  Stores are looked
+    up on reading, so a copy may enter the inventory after its rentals."""
     use_rocksdb_state(spark)
     rows = file_stream(spark, landing, RENTAL, files_per_batch)
     first = (rows.select("rental_id", "inventory_id",
                          parse_ts(F.col("rental_date")).alias("rental_ts"))
              .where(F.col("rental_ts").isNotNull())
              .dropDuplicates(["rental_id"]))
-    daily = (first.join(inventory.select("inventory_id", "store_id"), "inventory_id")
-             .groupBy("store_id", F.to_date("rental_ts").alias("day"))
+    daily = (first.groupBy("inventory_id", F.to_date("rental_ts").alias("day"))
              .agg(F.count("*").alias("rentals")))
     return start_changelog(daily, out_path, checkpoint, available_now=available_now,
                            partitions=partitions)
 
 
-def current_rental_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_changelog(spark, out_path, ["store_id", "day"]).select("store_id", "day",
-                                                                       "rentals")
+def current_rental_daily_counts(spark: SparkSession, out_path: str,
+                                inventory: DataFrame) -> DataFrame:
+    """Rentals per store and day, by the inventory as it stands now."""
+    return (read_changelog(spark, out_path, ["inventory_id", "day"])
+            .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", "day").agg(F.sum("rentals").alias("rentals")))
 
 
 def start_open_rentals(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
@@ -59,7 +61,7 @@ def start_open_rentals(spark: SparkSession, landing: str, out_path: str, checkpo
 def current_open_rentals(spark: SparkSession, out_path: str) -> DataFrame:
     """Rentals whose current version has no return date and a parsable
     rental date."""
-    latest = read_changelog(spark, out_path, "rental_id")
+    latest = read_changelog(spark, out_path, "rental_id", ["updated", "last_update"])
     open_ = (F.col("return_date").isNull() | (F.col("return_date") == ""))
     return (latest.where(open_)
             .select("rental_id", "inventory_id", "customer_id",

@@ -33,7 +33,7 @@ def start_story_latest(spark: SparkSession, landing: str, out_path: str, checkpo
 
 def current_story_items(spark: SparkSession, out_path: str) -> DataFrame:
     """The current items table: one row per id, all columns as stored."""
-    return read_changelog(spark, out_path, "id").select(*ITEM_COLUMNS)
+    return read_changelog(spark, out_path, "id", ["crawled_at"]).select(*ITEM_COLUMNS)
 
 
 def start_story_counts_hourly(spark: SparkSession, landing: str, out_path: str,
@@ -51,7 +51,7 @@ def start_story_counts_hourly(spark: SparkSession, landing: str, out_path: str,
 
 def current_story_counts_hourly(spark: SparkSession, out_path: str) -> DataFrame:
     """Distinct ids per current type and posting hour."""
-    latest = read_changelog(spark, out_path, "id")
+    latest = read_changelog(spark, out_path, "id", ["crawled_at"])
     return (latest.groupBy("type",
                            F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
                            .alias("hour"))

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import parse_ts, whole_hours
 from quarry.plans import rentals as R
 from quarry.sources.files import write_csv
 from quarry.sources.tables import read_table
@@ -52,3 +53,28 @@ def test_csv_reader_binds_by_position(spark, scratch):
         fh.write('id ,name \r\n1,"say ""hi"""\r\n2,plain,extra\r\nx,bad\r\n')
     rows = R.read_csv(spark, path, "id bigint, name string").collect()
     assert [tuple(r) for r in rows] == [(1, 'say "hi"'), (2, "plain"), (None, "bad")]
+
+
+def test_later_version_with_a_bad_date_replaces_a_stored_rental(spark, scratch):
+    # Made-up rental, whose second version has a zero date.
+    fields = "rental_id long, rental_date string, inventory_id long, customer_id long, return_date string, staff_id long, last_update string"
+    good = (1, "2021-03-01 10:00:00", 7, 3, None, 1, "2021-03-01 10:00:00")
+    bad = (1, "0000-00-00 00:00:00", 7, 3, None, 1, "2021-03-02 10:00:00")
+    names = [f.name for f in R.schemas.RENTAL.fields]
+    table = os.path.join(scratch, f"rentals-{uuid.uuid4().hex[:8]}")
+    left = [R.rental_ingest_job(spark, _export(spark, scratch, spark.createDataFrame([row], fields).select(*names)), table).count()
+            for row in (good, bad, good)]
+    assert left == [1, 0, 0]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # 2021-03-14 has 23 hours in New York, and no 02:30.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = (spark.createDataFrame([("2021-03-14 02:30:00", "2021-03-15 02:29:59")], "a string, b string")
+               .select(parse_ts(F.col("a")).alias("a"), parse_ts(F.col("b")).alias("b"))
+               .select(F.col("a").cast("string"), whole_hours(F.col("a"), F.col("b")), whole_hours(F.col("b"), F.col("a"))).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2021-03-14 02:30:00", 23, -24)
