@@ -79,8 +79,6 @@ class ByteBPE:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         rest = []
         for part in parts:
             token = self.whole.get(part.encode())
@@ -95,11 +93,10 @@ class ByteBPE:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.split.findall(text) for text in texts]
-        every = set().union(*cut)
-        if new := every - self.known.keys():
+        if len(self.known) > REMEMBERED:  # only here: all parts of these texts must stay known
+            self.known.clear()
+        if new := set().union(*cut) - self.known.keys():
             self._learn(new)
-            if missing := every - self.known.keys():
-                self._learn(missing)
         known = self.known.__getitem__
         return [b"".join(map(known, parts)) for parts in cut]
 

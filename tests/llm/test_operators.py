@@ -67,6 +67,14 @@ def test_byte_bpe_matches_ranks_and_restores_texts(spark):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_byte_bpe_encodes_texts_with_more_parts_than_it_remembers(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
+    letters = [bytes([b]) for b in range(256)]
+    coder = byte_bpe.ByteBPE(letters, byte_bpe.sentencepiece_model(letters), byte_bpe.PATTERN)
+    for text in ["one two six ten", "one two red tin sand rain", "one"]:
+        assert coder.decode(coder.encode([text])[0]) == text.encode()
+
+
 def test_repeated_strings_against_brute_force(spark):
     shared = prose(1, 60)
     texts = ["", None, shared, "x" + shared + "y", prose(2, 80) + shared[:150] + prose(3, 40), "ab" * 150,
