@@ -122,8 +122,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
 
     Rows without language or text teach nothing; None if no row is left."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = bucket_shares(balanced_sample(rows.where("text is not null"), "lang", "key", sample_rows), "text")
-    sample = sample.select("key", "lang", "shares").toPandas().sort_values(["key", "lang"], ignore_index=True)
+    sample = bucket_shares(balanced_sample(rows.where("text is not null"), "lang", "key", "text", sample_rows), "text")
+    sample = sample.select("key", "lang", "shares").toPandas().sort_values(["key", "lang", "shares"], ignore_index=True)
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())

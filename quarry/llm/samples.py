@@ -13,17 +13,20 @@ def id_remainder(key: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % buckets
 
 
-def balanced_sample(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, label: str, key: str, text: str, most: int) -> DataFrame:
     """About ``most`` rows, shared evenly by the values of ``label``.
 
-    Rows are chosen by a hash of ``key``, so the same table always gives the
-    same sample; a label with fewer rows than its share keeps them all.  Rows
-    without label are left out.
+    Rows are chosen by a hash of ``key`` and ``text``, so the same table always
+    gives the same sample, and rows with null or repeated keys are chosen like
+    any others.  Rows that are equal throughout count once.  A label with fewer
+    rows than its share keeps them all.  Rows without label are left out.
     """
     rows = rows.where(F.col(label).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    place = F.xxhash64(key, text)
+    different = F.least(F.count("*"), F.approx_count_distinct(place))
+    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(different).collect()}
     share = most / max(1, len(counts))
     chance = F.lit(0)
     for value, n in counts.items():
         chance = F.when(F.col(label) == value, int(_SHARES * min(1.0, share / n))).otherwise(chance)
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(_SHARES)) < chance).limit(2 * most)
+    return rows.where(F.pmod(place, F.lit(_SHARES)) < chance).distinct()

@@ -125,7 +125,7 @@ def train_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     three toxic texts of the sample hold.  Without both labels the lexicon is
     empty and every text scores the same."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    sample = balanced_sample(rows.where("text is not null and toxic in (0, 1)"), "toxic", "key", sample_rows)
+    sample = balanced_sample(rows.where("text is not null and toxic in (0, 1)"), "toxic", "key", "text", sample_rows)
     counts = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Lexicon({}, exceptions, intercept=-2.0 if not counts.get(1) else 2.0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     byte_bpe, chat_format, decontamination, hash_forest, language_id, repeated_text,
-    similarity_join, token_counts, toxicity, url_filter)
+    samples, similarity_join, token_counts, toxicity, url_filter)
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "the of rain tin sand light blue over under river stone walks slowly and then again".split()
@@ -175,3 +175,17 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     scored = toxicity.score_toxicity(table.where("doc_id >= 160").unionByName(odd), lexicon).collect()
     assert all(r["predicted"] == r["toxic"] for r in scored)
     assert language_id.train_language_model(table.where("false")) is None
+
+
+def test_samples_are_even_where_ids_are_null_or_repeated(spark):
+    row = F.col("id")
+    table = spark.range(0, 30_000, numPartitions=4).select(
+        F.when(row % 3 == 0, None).when(row % 3 == 1, 7).otherwise(row).alias("key"),
+        F.when(row < 29_000, row.cast("string")).otherwise("same").alias("text"),
+        F.when(row < 20_000, "aa").when(row < 29_000, "bb").otherwise("cc").alias("lang"))
+    table = table.where("lang != 'cc' or key is null or key = 7")
+    sample = samples.balanced_sample(table, "lang", "key", "text", 1500)
+    found = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert 400 < found["aa"] < 600 and 400 < found["bb"] < 600 and found["cc"] == 2
+    nulls = sample.where("key is null and lang != 'cc'").count()
+    assert 250 < nulls < 420
