@@ -4,7 +4,7 @@ Every block of vectors has a forest of its own: per tree, a sorted array of
 long hash strings whose bits tell the side of random planes.  A query
 descends to the longest prefixes it shares with any strings.  From there it
 ascends in all trees together, scoring whatever shares the shorter prefix each
-time that this about doubles.  It stops once a vector as near as its k-th best so far
+time that this about doubles.  It stops once a vector as near as its k-th best id so far
 would have been met in some tree with probability ``certainty``; clustered
 vectors stop early, scattered ones ascend far.  Blocks answer independently
 and Spark merges their answers, so vectors are never shuffled by content and
@@ -29,10 +29,11 @@ CLOSE = 1e-9  # scores this near are told apart by the exact measure only
 
 
 class HashForest:
-    """The sorted hash strings of one block of unit vectors."""
+    """The sorted hash strings of one block of unit vectors, in ascending order of their ids."""
 
-    def __init__(self, units: np.ndarray, trees: int, seed: int = 11) -> None:
-        self.units, self.trees = units, trees
+    def __init__(self, units: np.ndarray, ids: np.ndarray, trees: int, seed: int = 11) -> None:
+        self.units, self.ids, self.trees = units, ids, trees
+        self.first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])  # row of each id
         self.planes = np.random.default_rng(seed).normal(size=(units.shape[1], trees * BITS))
         codes = self.codes(units)
         self.order = np.argsort(codes, axis=1, kind="stable")
@@ -43,10 +44,11 @@ class HashForest:
         sides = (units @ self.planes > 0).reshape(len(units), self.trees, BITS)
         return (sides @ (1 << np.arange(BITS - 1, -1, -1))).T
 
-    def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int,
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int,
                certainty: float) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query the rows whose score is among its k best found, ties
-        and near ties included; ``own`` is the query's id, never an answer."""
+        """For each query the rows that score no less than the k-th best id
+        found, ties and near ties included.  An id scores as its nearest
+        vector; ``own`` is the query's id, never an answer."""
         codes = self.codes(queries)
         scores = np.full((len(queries), len(self.units)), -np.inf)  # of the rows met so far
         going, scored = np.arange(len(queries)), np.full(len(queries), FIRST_SCORED / GROWTH)
@@ -62,14 +64,14 @@ class HashForest:
                 met = np.zeros(len(self.units), bool)
                 for order, a, b in zip(self.order, low, high):
                     met[order[a[i]:b[i]]] = True
-                new = np.flatnonzero(met & (ids != own[q]) & (scores[q] == -np.inf))
+                new = np.flatnonzero(met & (self.ids != own[q]) & (scores[q] == -np.inf))
                 scores[q, new] = self.units[new] @ queries[q]
-                found = np.flatnonzero(scores[q] > -np.inf)
-                score = scores[q, found]
-                worst = np.partition(score, -k)[-k] if len(found) >= k else -1.0
+                best = np.maximum.reduceat(scores[q], self.first)
+                found = best[best > -np.inf]
+                worst = np.partition(found, -k)[-k] if len(found) >= k else -1.0
                 side = 1 - np.arccos(np.clip(worst, -1, 1)) / np.pi
                 if depth == 0 or len(found) >= k and 1 - (1 - side ** depth) ** self.trees >= certainty:
-                    yield q, found[score >= worst - CLOSE]
+                    yield q, np.flatnonzero(scores[q] >= worst - CLOSE)
                 else:
                     left.append(q)
             going = np.array(left, int)
@@ -136,14 +138,17 @@ def nearest_neighbours(queries: DataFrame, table: DataFrame, k: int = 5, key: st
                 ids, vectors = ids.as_py(), vectors.as_py()
                 if last != (ids, vectors):
                     own, x, norms = unpack(size.as_py(), ids, vectors)
-                    last, forest = (ids, vectors), HashForest(x / norms[:, None], trees)
+                    order = np.argsort(own, kind="stable")
+                    own, x, norms = own[order], x[order], norms[order]
+                    last, forest = (ids, vectors), HashForest(x / norms[:, None], own, trees)
                 who, y, lengths = unpack(size.as_py(), asked_ids.as_py(), asked_vectors.as_py())
                 out = []
                 for at in range(0, len(who), 256):
                     part = slice(at, at + 256)
-                    for q, rows in forest.search(y[part] / lengths[part, None], who[part], own, k, certainty):
+                    for q, rows in forest.search(y[part] / lengths[part, None], who[part], k, certainty):
                         score = (x[rows] * y[at + q]).sum(axis=1) / (norms[rows] * lengths[at + q])
-                        best = np.lexsort((own[rows], -score))[:k]
+                        order = np.lexsort((own[rows], -score))
+                        best = order[np.sort(np.unique(own[rows][order], return_index=True)[1])[:k]]
                         out.append((np.full(len(best), who[at + q]), own[rows][best], score[best]))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],

@@ -6,6 +6,7 @@ All texts and turns here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 import numpy as np
@@ -150,6 +151,14 @@ def test_nearest_neighbours_reach_brute_force(spark):
     assert len(got) == 100 and hits >= 90
 
 
+def test_an_id_with_many_vectors_takes_one_place_among_the_neighbours(spark):
+    angles = [(0, 0.0)] + [(1, 0.01 + i / 1000) for i in range(20)] + [(i, i / 10) for i in range(2, 9)]
+    table = spark.createDataFrame([(i, [math.cos(a), math.sin(a)]) for i, a in angles], "vec_id long, embedding array<double>")
+    got = hash_forest.nearest_neighbours(table.where("vec_id = 0"), table, k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5]
+    assert got[0]["score"] == pytest.approx(math.cos(0.01))
+
+
 @pytest.mark.parametrize("url, rule, verdict", [
     ("http://a.Example.NET/en/1", "example.net/en/", "allow"), ("https://example.net/de/", "net/", "block"),
     ("https://notexample.com/de/x", None, "allow"), ("https://example.com/de", None, "allow"),
