@@ -8,6 +8,7 @@ stored tables, and returns the documents that go on.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +18,41 @@ from quarry.session import fresh_path
 from quarry.sources.tables import table_path
 
 
+def keep_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` only.
+
+    Operators replace columns that have the names of theirs, so the step sees
+    all columns that it does not need under other names."""
+    names = [c if c in ("doc_id", "text", "n_chars") else f"_own_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*[F.col(name).alias(c) for name, c in zip(names, docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language is unclear."""
     model = language_id.train_language_model(docs)
-    return language_id.identify_languages(docs, model).where("lang_accepted").select(docs.columns)
+    return keep_own_columns(docs, lambda own: language_id.identify_languages(own, model).where("lang_accepted"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most five-word phrases."""
-    return similarity_join.keep_one_of_each_class(docs)
+    return keep_own_columns(docs, similarity_join.keep_one_of_each_class)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that stand in several places.
 
     A character parted by a cut goes too.  All documents stay."""
-    cleaned = repeated_text.remove_repeats(docs)
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return keep_own_columns(docs, lambda own: repeated_text.remove_repeats(own).withColumn("text", text)
+                            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    marked = decontamination.mark_benchmark_words(docs, benchmark)
-    return marked.where(~decontamination.is_contaminated()).select(docs.columns)
+    return keep_own_columns(docs, lambda own: decontamination.mark_benchmark_words(own, benchmark)
+                            .where(~decontamination.is_contaminated()))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
