@@ -42,9 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 200 bytes or more that stand in several places.
 
     A character parted by a cut goes too.  All documents stay."""
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return keep_own_columns(docs, lambda own: repeated_text.remove_repeats(own).withColumn("text", text)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return keep_own_columns(docs, lambda own: repeated_text.remove_repeats(own, whole_characters=True).withColumn("text", text)
                             .withColumn("n_chars", F.length("text").cast("long")))
 
 

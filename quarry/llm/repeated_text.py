@@ -191,7 +191,8 @@ def _scan_places(chosen: DataFrame) -> DataFrame:
     return chosen.select("text_key", "start").mapInArrow(keys, "key long")
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200,
+                   whole_characters: bool = False) -> DataFrame:
     """Append ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) and
     ``kept_sha256`` to every document.
 
@@ -199,7 +200,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     anywhere else, in the same text included; strings never cross texts and
     are judged on the input.  ``n_spans`` counts the removed runs.  ``kept`` is
     null where nothing was removed (the text is whole); it is binary, since a
-    cut may part a character.  Null texts are empty; repeated rows remove each
+    cut may part a character; with ``whole_characters`` all bytes of such a
+    character go, so that ``kept`` is text again.  Null texts are empty; repeated rows remove each
     other.  Other columns pass through, replaced where a name clashes.
     """
     value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
@@ -221,8 +223,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
                 cover = np.zeros(len(data) + 1, np.int32)
                 np.add.at(cover, start, 1)
                 np.add.at(cover, start + runs.field("n").to_numpy() + length - 1, -1)
-                gone = np.cumsum(cover[:-1]) > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                gone, raw = np.cumsum(cover[:-1]) > 0, np.frombuffer(data, np.uint8)
+                if whole_characters:
+                    first = np.flatnonzero((raw & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(raw)))
+                kept = raw[~gone].tobytes()
                 out.append((key.as_py(), int(gone.sum()), int(gone[0]) + int((np.diff(gone.view(np.int8)) > 0).sum()),
                             kept, hashlib.sha256(kept).hexdigest()))
             if out:

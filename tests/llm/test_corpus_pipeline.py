@@ -18,3 +18,11 @@ def test_steps_leave_columns_of_the_documents_alone(spark, step):
     rows = [(i, f"stone number {i} walks slowly over the river again", "en", *[f"{c} {i}" for c in EXTRA]) for i in range(5)]
     docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *EXTRA])
     assert sorted(map(tuple, step(spark, docs, scale_dir("sf0.001")).collect())) == rows
+
+
+def test_cuts_take_parted_characters_and_no_others(spark):
+    # The last bytes of these two letters are equal, so the repeated passage begins inside them.
+    passage = " ".join(f"stone {i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "one \ufffd é" + passage), (2, "two ũ" + passage + "\ufffd")], "doc_id long, text string")
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert dict(map(tuple, cleaned.collect())) == {1: "one \ufffd ", 2: "two \ufffd"}
