@@ -140,7 +140,7 @@ def train_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
                                               pa.array(counter.values(), pa.int64())], names=["term", "label", "n"])
     by_term = (sample.select("text", "toxic").mapInArrow(terms, "term string, label int, n long").groupBy("term")
                .agg(F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic"), F.sum(F.expr("if(label = 0, n, 0)")).alias("clean")))
-    rated = by_term.where("toxic >= 3 and toxic > clean").toPandas()
+    rated = by_term.where(f"toxic >= 3 and toxic * {counts[0]} > clean * {counts[1]}").toPandas()
     lexicon = Lexicon(choose_terms(rated.itertuples(index=False, name=None), counts[1], counts[0], most_terms), exceptions)
     scored = weigh_texts(sample, lexicon, "text").select("toxic", "evidence").toPandas()
     lexicon.intercept, lexicon.slope = fit_logistic(scored["evidence"].to_numpy(), scored["toxic"].to_numpy())

@@ -198,3 +198,10 @@ def test_samples_are_even_where_ids_are_null_or_repeated(spark):
     assert 400 < found["aa"] < 600 and 400 < found["bb"] < 600 and found["cc"] == 2
     nulls = sample.where("key is null and lang != 'cc'").count()
     assert 250 < nulls < 420
+
+
+def test_lexicon_compares_shares_where_toxic_texts_are_few(spark):
+    # In 40 of 60 toxic and 50 of 600 clean texts: rarer by number, eight times as common by share.
+    rows = [(i, prose(i, 12) + (" wicked" if i % 60 < (40 if i < 60 else 5) else ""), int(i < 60)) for i in range(660)]
+    lexicon = toxicity.train_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert any(" wicked".startswith(term.rstrip()) for term in lexicon.weights)
