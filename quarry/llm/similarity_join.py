@@ -125,6 +125,18 @@ def gather(so_far: DataFrame | None, more: DataFrame) -> DataFrame:
     return so_far.unionByName(more).coalesce(int(more.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def choose_pivots(members: DataFrame, per_list: int, short: int) -> DataFrame:
+    """The first ``per_list`` members of each list, and all members of lists
+    with at most ``short`` comparisons left.
+
+    Only long lists are ranked, by a filter that lets Spark cut them in the
+    tasks that hold their parts, before any shuffle."""
+    # One order for all lists, so that lists of one group agree on their pivots.
+    rank = F.row_number().over(Window.partitionBy("token").orderBy(F.xxhash64("set_id"), "set_id"))
+    first = members.where(F.col("work") > short).withColumn("rank", rank).where(F.col("rank") <= per_list).drop("rank")
+    return first.unionByName(members.where(F.col("work") <= short))
+
+
 def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``class`` of every ``set_id`` in the index lists: the smallest id
     among the sets that links connect with it.
@@ -147,10 +159,7 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
         now = cut(now.join(main, "token"))
         if now.isEmpty():
             return classes
-        # One order for all lists, so that lists of one group agree on their pivots.
-        rank = F.row_number().over(Window.partitionBy("token").orderBy(F.xxhash64("set_id"), "set_id"))
-        pivots = cut(now.where("class != main").withColumn("rank", rank)
-                     .where((F.col("rank") <= pivots_per_list) | (F.col("work") <= short)))
+        pivots = cut(choose_pivots(now.where("class != main"), pivots_per_list, short))
         last = F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK)
         asking = pivots.select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
                                F.col("class").alias("class_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))

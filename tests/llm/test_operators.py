@@ -120,6 +120,16 @@ def test_similar_documents_against_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(label)
 
 
+def test_long_lists_are_cut_before_they_are_shuffled(spark):
+    members = spark.range(0, 3000, numPartitions=4).select(
+        F.when(F.col("id") < 2990, 1).otherwise(2).alias("token"), F.col("id").alias("set_id"),
+        F.when(F.col("id") < 2990, 9000).otherwise(90).alias("work"))
+    pivots = similarity_join.choose_pivots(members, 8, 5000)
+    assert {r["token"]: r["count"] for r in pivots.groupBy("token").count().collect()} == {1: 8, 2: 10}
+    plan = pivots._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan[plan.index("Exchange"):] and "WindowGroupLimit" in plan[plan.index("Exchange"):]
+
+
 def test_benchmark_words_are_found_in_blocks_too(spark):
     item, short = prose(11, 20), "quick brown fox"
     texts = [prose(12, 30) + " ZZ, " + item.upper() + "! " + prose(13, 30), "a Quick-brown fox", None, "", prose(14, 60)]
