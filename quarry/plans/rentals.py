@@ -15,6 +15,7 @@ to dimensions wherever the answer allows it.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from quarry.operators.relational import (
     top_k_per_group)
 from quarry.sources import schemas
 from quarry.operators.lineage import prepare_checkpoints
-from quarry.operators.sketches import heavy_hitters
 from quarry.operators.upsert import upsert_latest
 from quarry.session import fresh_path
 from quarry.sources.files import read_csv, write_csv, write_parquet
@@ -599,12 +599,20 @@ def approx_distinct_renters_monthly(rental: DataFrame, rsd: float = 0.01) -> Dat
                  .alias("customers_estimate")))
 
 
-def approx_heavy_renters(rental: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_heavy_renters(rental: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Customers holding at least ``share`` of all rental rows (non-null
-    customer), with estimated row counts, from mergeable Misra-Gries
-    summaries: one bounded-memory pass, no per-customer shuffle."""
-    return (heavy_hitters(rental.where(F.col("customer_id").isNotNull()), "customer_id", share)
-            .select("customer_id", "rows_estimate"))
+    customer), with estimated row counts, from one mergeable frequency sketch:
+    one bounded-memory pass, no per-customer shuffle.
+
+    None below ``share - slack`` is reported, and estimates are at most
+    ``slack`` times all rows too high."""
+    # The sketch errs by 3.5 / (tracked / 0.75) of all rows at most: half of the smaller bound.
+    tracked = math.ceil(5.25 / min(slack, share))
+    most = math.ceil(2 / share)
+    known = rental.select(F.col("customer_id").cast("long").alias("customer_id")).where("customer_id is not null")
+    return (known.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(customer_id, {most}, {tracked})").alias("top"))
+            .select("n", F.inline("top").alias("customer_id", "rows_estimate"))
+            .where(F.col("rows_estimate") >= share * F.col("n")).drop("n"))
 
 
 def category_return_compliance(rental: DataFrame, inventory: DataFrame, film: DataFrame,

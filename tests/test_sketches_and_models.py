@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.sketches import heavy_hitters, misra_gries
 from quarry.plans import housing as H
 from quarry.plans import rentals as R
 from quarry.plans import stories as N
@@ -30,19 +29,17 @@ def test_heavy_renters_within_bounds(spark, scale, share):
         assert abs(est - truth[cust]) <= 0.001 * n
 
 
-def test_misra_gries_bound_with_many_partitions(spark):
-    # Made-up skewed values over 16 partitions, so summaries are really merged
-    # and really shrunk (capacity far below the number of distinct values).
+def test_heavy_renters_bound_with_many_partitions(spark):
+    # Made-up skewed values over 16 partitions, with more distinct values than
+    # the sketch tracks, so that sketches are really merged and really shrunk.
     df = spark.range(0, 200000, numPartitions=16).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).alias("v"))
-    summary = {r["item"]: r["cnt"] for r in misra_gries(df, "v", 50, fanout=4).collect()
-               if not r["is_total"]}
-    truth = {r["v"]: r["count"] for r in df.groupBy("v").count().collect()}
-    assert len(summary) <= 50
-    for item, cnt in summary.items():
-        assert truth[item] - 200000 / 51 <= cnt <= truth[item]
-    hits = heavy_hitters(df, "v", 0.2).collect()
-    assert [r["v"] for r in hits] == [7]
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50000).alias("customer_id"))
+    truth = df.where("customer_id = 7").count()
+    heavy = R.approx_heavy_renters(df, 0.2)
+    assert "Python" not in heavy._jdf.queryExecution().executedPlan().toString()
+    hits = heavy.collect()
+    assert [r["customer_id"] for r in hits] == [7]
+    assert abs(hits[0]["rows_estimate"] - truth) <= 0.001 * 200000
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
