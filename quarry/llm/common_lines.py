@@ -98,7 +98,9 @@ class LineRuns:
         """Keys found in enough documents, with the largest id among those."""
         if len(self._runs()) > 1:
             self._merge(self._runs(), len(self.levels))
-        return self.spark.table(self._runs()[0]).where(F.col("documents") >= self.enough).select("key", "last")
+        # Read as plain files: joins with buckets can't spread a line that fills a third of all rows.
+        return (self.spark.read.parquet(*self.spark.table(self._runs()[0]).inputFiles())
+                .where(F.col("documents") >= self.enough).select("key", "last"))
 
     def close(self) -> None:
         self._forget(self._runs())
