@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.samples import balanced_sample, id_remainder
 from quarry.llm.text_batches import append_text_columns, text_bytes
+from quarry.operators.lineage import cut
 from quarry.sources.tables import table_path
 
 # Cyrillic and Greek letters, and the Latin letters they are mistaken for.
@@ -34,6 +35,7 @@ DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 # Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish")
 SHORTEST, LONGEST = 4, 10
+SAMPLE_ROWS = 6000
 
 _FOLD = np.full(256, 0x20, np.uint8)
 _FOLD[0x61:0x7B] = _FOLD[0x41:0x5B] = np.arange(0x61, 0x7B)
@@ -117,7 +119,7 @@ def choose_terms(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int,
 
 
 def train_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
-                  sample_rows: int = 6000, most_terms: int = 20_000,
+                  sample_rows: int = SAMPLE_ROWS, most_terms: int = 20_000,
                   exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn terms and score from about ``sample_rows`` whole labelled texts.
 
@@ -185,5 +187,7 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
     held_out = id_remainder("doc_id", 5) == 0
-    lexicon = train_lexicon(docs.join(labels.where(~held_out).distinct(), "doc_id"))
+    # Rows are chosen by their labels alone, so only the texts of the sample are fetched.
+    chosen = balanced_sample(labels.where(~held_out & F.col("toxic").isin(0, 1)), "toxic", "doc_id", "toxic", SAMPLE_ROWS)
+    lexicon = train_lexicon(cut(docs.join(F.broadcast(chosen), "doc_id")))
     return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
