@@ -20,7 +20,8 @@ def with_positions(rows: DataFrame, order: list[Column], name: str = "position")
     and get consecutive places, so end the order with a column that differs.
     An input column called ``name`` is replaced."""
     others = [c for c in rows.columns if c.lower() != name.lower()]
-    placed = cut(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Finding the ranges reads all rows once more, so they are computed before.
+    placed = cut(cut(rows).repartitionByRange(*order).sortWithinPartitions(*order)
                  .select(*[F.col(f"`{c}`") for c in others], F.monotonically_increasing_id().alias("_at")))
     stretch = F.shiftright("_at", _ROW_BITS)
     earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
