@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import floor_below, round_half_up
 from quarry.functions.text import clean_split, recode_contains
 from quarry.session import fresh_path
-from quarry.sources.files import save_table, write_keyed_text, write_parquet
+from quarry.sources.files import publish_keyed_text, save_table, write_parquet
 from quarry.sources.tables import read_table
 
 # Years recognised in survey file names, in the order they are looked for:
@@ -447,13 +447,16 @@ def household_ratings_job(spark: SparkSession, root: str, table: str = "househol
                           for c in HOUSEHOLD_COLUMNS])
 
 
-def housing_summary_job(spark: SparkSession, root: str, text_path: str | None = None) -> DataFrame:
-    """The summary, also written as ``key<TAB>value`` lines in key order to
-    ``text_path`` (by default a new folder for this run)."""
+def publish_summary(summary: DataFrame, report: str) -> DataFrame:
+    """Write the summary as ``key<TAB>value`` lines in key order and publish
+    them as ``report``, replacing an earlier report of that name."""
+    return publish_keyed_text(summary, *summary_lines(summary), report, order=[F.col(c) for c in CELL])
+
+
+def housing_summary_job(spark: SparkSession, root: str, report: str = "housing_summary_text") -> DataFrame:
+    """The summary, also published as the text report ``report``."""
     summary = _summary(household_ratings(_lines(spark, root)))
-    key, value = summary_lines(summary)
-    write_keyed_text(summary, key, value, text_path or fresh_path(spark, "housing_summary"),
-                     order=[F.col(c) for c in CELL])
+    publish_summary(summary, report)
     return summary.orderBy(*CELL)
 
 

@@ -8,7 +8,9 @@ always means that state.  Exact repeats of a snapshot collapse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start
@@ -55,28 +57,38 @@ def story_latest_snapshot_job(spark: SparkSession, root: str,
 STORY_LATEST_SNAPSHOT_SQL = "WITH " + _CURRENT_SQL + "SELECT * FROM cur"
 
 
+def count_items(items: DataFrame, item_type: str = "story") -> DataFrame:
+    """Number of current items whose type equals ``item_type``."""
+    return items.where(F.col("type") == item_type).agg(F.count("*").alias("story_count"))
+
+
 def story_count(stories: DataFrame, item_type: str = "story") -> DataFrame:
-    """Number of items whose current type equals ``item_type``."""
-    return (current_items(stories).where(F.col("type") == item_type)
-            .agg(F.count("*").alias("story_count")))
+    """``count_items`` of crawled snapshots."""
+    return count_items(current_items(stories), item_type)
 
 
 STORY_COUNT_SQL = "WITH " + _CURRENT_SQL + \
     "SELECT count(*) AS story_count FROM cur WHERE type = 'story'"
 
 
-def lowest_score_stories(stories: DataFrame) -> DataFrame:
+def lowest_scores(items: DataFrame) -> DataFrame:
     """Every current story holding the minimum score, ordered by id."""
-    scored = _current_stories(stories).where(F.col("score").isNotNull())
+    scored = items.where((F.col("type") == "story") & F.col("score").isNotNull())
     return (rows_with_extreme(scored, "score", largest=False)
             .select("id", "score", "title", "url", "author").orderBy("id"))
 
 
+def lowest_score_stories(stories: DataFrame) -> DataFrame:
+    """``lowest_scores`` of crawled snapshots."""
+    return lowest_scores(current_items(stories))
+
+
 LOWEST_SCORE_STORIES_SQL = "WITH " + _CURRENT_SQL + """,
 s AS (SELECT * FROM cur WHERE type = 'story' AND score IS NOT NULL)
 SELECT id, score, title, url, author FROM s WHERE score = (SELECT min(score) FROM s) ORDER BY id
 """
 
+PERIOD = (datetime(2010, 1, 1, 0, 0, 1), datetime(2010, 12, 31, 23, 59, 59))
 # The threshold is the best mean among groups with a real URL; null and empty
 # URLs are groups of their own and appear when their mean reaches it.
 BEST_AVERAGE_URL_QUERY = """
@@ -84,7 +96,7 @@ WITH g AS (
   SELECT url, avg(score) AS avg_score
   FROM {items}
   WHERE type = :item_type
-    AND timestamp BETWEEN CAST(:start AS TIMESTAMP_NTZ) AND CAST(:end AS TIMESTAMP_NTZ)
+    AND timestamp BETWEEN :start AND :end
   GROUP BY url)
 SELECT url, avg_score FROM g
 WHERE avg_score >= (SELECT max(avg_score) FROM g WHERE url IS NOT NULL AND url <> '')
@@ -92,15 +104,21 @@ ORDER BY avg_score DESC, url ASC NULLS FIRST
 """
 
 
-def best_average_url(spark: SparkSession, stories: DataFrame, item_type: str = "story",
-                     start: str = "2010-01-01 00:00:01",
-                     end: str = "2010-12-31 23:59:59") -> DataFrame:
+def best_urls(items: DataFrame, item_type: str = "story", start: datetime = PERIOD[0],
+              end: datetime = PERIOD[1]) -> DataFrame:
     """URL groups of one item type and period whose mean score reaches the
     best mean among non-empty URLs, best first.  Type and period are bound as
-    named parameters, never pasted into the SQL text."""
-    return spark.sql(BEST_AVERAGE_URL_QUERY,
-                     args={"item_type": item_type, "start": start, "end": end},
-                     items=current_items(stories))
+    a string and two timestamps, never pasted into the SQL text."""
+    def bound(moment: datetime) -> Column:
+        return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ')}'")
+    return items.sparkSession.sql(BEST_AVERAGE_URL_QUERY, items=items,
+                                  args={"item_type": item_type, "start": bound(start), "end": bound(end)})
+
+
+def best_average_url(spark: SparkSession, stories: DataFrame, item_type: str = "story",
+                     start: datetime = PERIOD[0], end: datetime = PERIOD[1]) -> DataFrame:
+    """``best_urls`` of crawled snapshots."""
+    return best_urls(current_items(stories), item_type, start, end)
 
 
 BEST_AVERAGE_URL_SQL = "WITH " + _CURRENT_SQL + """,
@@ -114,14 +132,14 @@ ORDER BY avg_score DESC, url ASC NULLS FIRST
 """
 
 
-def author_domain_counts(stories: DataFrame, first: str = r"wirednews\.example",
-                         second: str = r"dailytimes\.example") -> DataFrame:
+def count_author_links(items: DataFrame, first: str = r"wirednews\.example",
+                       second: str = r"dailytimes\.example") -> DataFrame:
     """For authors with stories linking to both patterns: how many of their
     current stories match each.  One pass: both counts are conditional
     aggregates of a single grouping, instead of two grouped subqueries
     joined together."""
     url = F.col("url")
-    return (_current_stories(stories).where(F.col("author").isNotNull())
+    return (items.where((F.col("type") == "story") & F.col("author").isNotNull())
             .groupBy("author")
             .agg(F.count_if(url.rlike(first)).alias("first_count"),
                  F.count_if(url.rlike(second)).alias("second_count"))
@@ -129,6 +147,11 @@ def author_domain_counts(stories: DataFrame, first: str = r"wirednews\.example",
             .orderBy("author"))
 
 
+def author_domain_counts(stories: DataFrame, *sites: str) -> DataFrame:
+    """``count_author_links`` of crawled snapshots."""
+    return count_author_links(current_items(stories), *sites)
+
+
 AUTHOR_DOMAIN_COUNTS_SQL = "WITH " + _CURRENT_SQL + """
 SELECT author,
        count(*) FILTER (WHERE regexp_matches(url, 'wirednews\\.example')) AS first_count,
@@ -328,6 +351,56 @@ GROUP BY word ORDER BY occurrences DESC, word
 """
 
 
+def title_word_trends(stories: DataFrame, k: int = 10) -> DataFrame:
+    """Per year, the ``k`` words whose share of story titles grew most over the
+    calendar year before, best first, ties by word.
+
+    A word counts once per title.  Years that follow a year without stories are
+    left out.  Within a year all growths a/n - b/m have one denominator, so
+    they are ranked exactly by the integer a*m - b*n."""
+    titled = (_current_stories(stories).where(F.col("title").isNotNull())
+              .select(F.year("timestamp").alias("year"), F.array_distinct(words(F.col("title"))).alias("words")))
+    years = titled.groupBy("year").agg(F.count("*").alias("n"))
+    counts = titled.select("year", F.explode("words").alias("word")).groupBy("year", "word").agg(F.count("*").alias("titles"))
+    # Each count also stands, one year on, as the one to compare with.
+    both = (counts.select("year", "word", "titles", F.lit(0).alias("before"))
+            .unionByName(counts.select((F.col("year") + 1).alias("year"), "word", F.lit(0).alias("titles"), F.col("titles").alias("before")))
+            .groupBy("year", "word").agg(F.sum("titles").alias("titles"), F.sum("before").alias("before")))
+    spans = years.join(years.select((F.col("year") + 1).alias("year"), F.col("n").alias("m")), "year")
+    grown = (both.join(F.broadcast(spans), "year")
+             .withColumn("gain", F.col("titles") * F.col("m") - F.col("before") * F.col("n")).where("gain > 0"))
+    return (top_k_per_group(grown, "year", k, F.col("gain").desc(), F.col("word").asc())
+            .select("year", "rank", "word", "titles", (F.col("titles") / F.col("n")).alias("share"),
+                    (F.col("gain") / (F.col("n") * F.col("m"))).alias("growth")))
+
+
+TITLE_WORD_TRENDS_SQL = "WITH " + _CURRENT_SQL + """,
+t AS (SELECT id, year(timestamp) AS year, title FROM cur WHERE type = 'story' AND title IS NOT NULL),
+y AS (SELECT year, count(*) AS n FROM t GROUP BY 1),
+w AS (SELECT year, word, count(DISTINCT id) AS titles FROM (
+        SELECT year, id, lower(unnest(regexp_extract_all(title, '[\\p{L}\\p{Nd}]+'))) AS word FROM t) GROUP BY 1, 2),
+g AS (SELECT w.year, w.word, w.titles, a.n, b.n AS m, w.titles * b.n - coalesce(p.titles, 0) * a.n AS gain
+      FROM w JOIN y a ON a.year = w.year JOIN y b ON b.year = w.year - 1
+      LEFT JOIN w p ON p.year = w.year - 1 AND p.word = w.word)
+SELECT * FROM (SELECT year, row_number() OVER (PARTITION BY year ORDER BY gain DESC, word) AS rank, word, titles,
+                      titles / n AS share, gain / (n * m) AS growth FROM g WHERE gain > 0) WHERE rank <= 10
+"""
+
+
+def author_first_story_latency(stories: DataFrame) -> DataFrame:
+    """Per author, days from their first item of any type to their first story."""
+    return (current_items(stories).where(F.col("author").isNotNull()).groupBy("author")
+            .agg(F.min("timestamp").alias("first_item_ts"), F.min(F.when(F.col("type") == "story", F.col("timestamp"))).alias("first_story_ts"))
+            .withColumn("latency_days", F.datediff("first_story_ts", "first_item_ts")))
+
+
+AUTHOR_FIRST_STORY_LATENCY_SQL = "WITH " + _CURRENT_SQL + """,
+a AS (SELECT author, min(timestamp) AS first_item_ts, min(timestamp) FILTER (WHERE type = 'story') AS first_story_ts
+      FROM cur WHERE author IS NOT NULL GROUP BY 1)
+SELECT *, date_diff('day', first_item_ts::DATE, first_story_ts::DATE) AS latency_days FROM a
+"""
+
+
 def repeated_url_submissions(stories: DataFrame) -> DataFrame:
     """URLs submitted as stories by two or more ids, with the number of
     distinct authors and the earliest submission (ties to the smaller id)."""
@@ -382,9 +455,10 @@ def lowest_score_stories_job(spark, root, table="lowest_score_stories"):
     return save_table(lowest_score_stories(_stories(spark, root)), table).orderBy("id")
 
 
-def best_average_url_job(spark, root, item_type="story", start="2010-01-01 00:00:01",
-                         end="2010-12-31 23:59:59", table="best_average_url"):
-    result = best_average_url(spark, _stories(spark, root), item_type, start, end)
+def best_average_url_job(spark, root, item_type="story", start=PERIOD[0].isoformat(),
+                         end=PERIOD[1].isoformat(), table="best_average_url"):
+    result = best_average_url(spark, _stories(spark, root), item_type,
+                              datetime.fromisoformat(start), datetime.fromisoformat(end))
     return save_table(result, table).orderBy(F.col("avg_score").desc(),
                                               F.col("url").asc_nulls_first())
 
@@ -437,3 +511,11 @@ def story_score_by_posting_hour_job(spark, root):
 
 def host_story_trend_job(spark, root):
     return host_story_trend(_stories(spark, root))
+
+
+def title_word_trends_job(spark, root, k=10):
+    return title_word_trends(_stories(spark, root), k)
+
+
+def author_first_story_latency_job(spark, root):
+    return author_first_story_latency(_stories(spark, root))

@@ -103,14 +103,18 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
+    _point_table(spark, name, location, "parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def _point_table(spark: SparkSession, name: str, location: str, source: str) -> None:
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"refusing to replace managed table {name!r}")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    spark.catalog.createTable(name, path=location, source=source)
 
 
 def write_keyed_text(df: DataFrame, key: Column, value: Column, path: str,
@@ -134,3 +138,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish_keyed_text(df: DataFrame, key: Column, value: Column, name: str, order: list[Column]) -> DataFrame:
+    """Write ``key<TAB>value`` lines to a new folder and let the catalog table
+    ``name`` stand for it, in place of an earlier run's report.  Returns the
+    lines as written, in the column ``value``."""
+    location = f"{table_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    write_keyed_text(df, key, value, location, order)
+    _point_table(df.sparkSession, name, location, "text")
+    return df.sparkSession.table(name)
+
+
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is an existing folder, in whatever store it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        raise FileNotFoundError(path)
+    if not store.getFileStatus(folder).isDirectory():
+        raise NotADirectoryError(path)
