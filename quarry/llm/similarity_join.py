@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import bloom_filter, may_contain
 from quarry.llm.hashing import Powers, SpanHasher, mix
+from quarry.llm.near_copies import differences, group_links, near_groups
 from quarry.llm.text_batches import append_text_columns, bounded_slices
 from quarry.llm.words import BLANK_SEPARATED, Words
 from quarry.operators.graph import connected_components
@@ -137,6 +138,12 @@ def choose_pivots(members: DataFrame, per_list: int, short: int) -> DataFrame:
     return first.unionByName(members.where(F.col("work") <= short))
 
 
+def merged_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with their ``class``: the smallest id that links connect them with."""
+    found = connected_components(links).toDF("set_id", "class")
+    return cut(members.join(found, "set_id", "left").withColumn("class", F.coalesce("class", "set_id")))
+
+
 def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``class`` of every ``set_id`` in the index lists: the smallest id
     among the sets that links connect with it.
@@ -145,27 +152,30 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
     members of other classes, and removes them from the list: they are done.
     Lists within one class are done too.  One pivot comes first, then more; a
     list that needs at most SHORT_WORK further comparisons gets them at once."""
-    links, pivots_per_list, short = None, 1, 0
-    members = cut(lists.select("set_id").distinct())
-    classes = members.withColumn("class", F.col("set_id"))
-    checked = sets = None
+    pivots_per_list, short, checked, sets = 1, 0, None, None
+    near = near_groups(lists)
+    near = cut(differences(full_sets(texts, near.select("set_id"), size).join(near, "set_id")))
+    links = cut(group_links(near, percent))
+    members = cut(lists.select("set_id").distinct().join(near.select("set_id", "group"), "set_id", "left"))
+    classes = merged_classes(members, links)
     while True:
-        now = lists.join(classes, "set_id")
-        main = (now.groupBy("token", "class").count().groupBy("token")
-                .agg(F.max(F.struct("count", "class")).alias("main"), F.sum("count").alias("members"))
+        # Members of one group were compared before; they stand on one side.
+        now = lists.join(classes, "set_id").withColumn("side", F.coalesce("group", "class"))
+        main = (now.groupBy("token", "side").count().groupBy("token")
+                .agg(F.max(F.struct("count", "side")).alias("main"), F.sum("count").alias("members"))
                 .where("members > main.count")
-                .select("token", F.col("main.class").alias("main"),
+                .select("token", F.col("main.side").alias("main"),
                         (F.col("members") * (F.col("members") - F.col("main.count"))).alias("work")))
         now = cut(now.join(main, "token"))
         if now.isEmpty():
-            return classes
-        pivots = cut(choose_pivots(now.where("class != main"), pivots_per_list, short))
+            return classes.select("set_id", "class")
+        pivots = cut(choose_pivots(now.where("side != main"), pivots_per_list, short))
         last = F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK)
         asking = pivots.select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
-                               F.col("class").alias("class_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+                               F.col("class").alias("class_src"), F.col("side").alias("side_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
         both = F.col("n_src") + F.col("n")
         room = F.least(F.col("n_src") - F.col("at_src"), F.col("n") - F.col("position"))
-        pairs = (asking.join(now, ["token", "block"]).where("class != class_src")
+        pairs = (asking.join(now, ["token", "block"]).where("class != class_src and side != side_src")
                  .where((100 * F.least("n_src", "n") >= percent * F.greatest("n_src", "n")) & ((100 + percent) * room >= percent * both))
                  .select(F.least("src", "set_id").alias("src"), F.greatest("src", "set_id").alias("dst")).distinct())
         if checked is not None:
@@ -184,9 +194,7 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
                   .where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst"))
         if not new.isEmpty():
             links = gather(links, new)
-            found = connected_components(links)
-            classes = cut(members.join(found.toDF("set_id", "class"), "set_id", "left")
-                          .withColumn("class", F.coalesce("class", "set_id")))
+            classes = merged_classes(members, links)
         lists = now.select(*lists.columns).join(pivots.select("token", "set_id"), ["token", "set_id"], "left_anti")
         pivots_per_list, short = pivots_per_list * 8, SHORT_WORK
 
