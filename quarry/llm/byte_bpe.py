@@ -121,11 +121,19 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", pattern: str =
     text has no tokens.  Other columns pass through, and a column named
     ``token_ids`` is replaced.
     """
-    def columns(coder: ByteBPE, coded: list[bytes]) -> list[pa.Array]:
-        ends = np.cumsum([0, *map(len, coded)]) // 4
-        ids = np.frombuffer(b"".join(coded), "<i4")
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
-    return _append(docs, text, path, pattern, "token_ids array<int>", columns)
+    return _append(docs, text, path, pattern, "token_ids array<int>", lambda coder, coded: [_ids(coded)])
+
+
+def _ids(coded: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, coded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4"), pa.int32()))
+
+
+def encode_and_decode(docs: DataFrame, path: str, text: str = "text", pattern: str = PATTERN) -> DataFrame:
+    """``encode_texts`` and ``decode_texts`` in one pass: append ``token_ids``
+    and ``decoded``.  Each task then needs one Python worker, not two."""
+    return _append(docs, text, path, pattern, "token_ids array<int>, decoded binary",
+                   lambda coder, coded: [_ids(coded), pa.array(map(coder.decode, coded), pa.binary())])
 
 
 def decode_texts(coded: DataFrame, path: str, ids: str = "token_ids") -> DataFrame:

@@ -4,12 +4,18 @@ A span's hash is a polynomial, modulo 2**64, in an odd base whose
 coefficients are random 64-bit codes of its symbols.  Prefix sums give the
 hash of any span in constant time: the base is odd, hence invertible, so a
 difference of two prefixes can be shifted back to exponent zero.
+
+Some patterned sequences of 1,024 symbols or more have equal polynomials in
+every such base, so ``tell_long_apart`` hashes long words in another way.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
+LONG = 256
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -56,3 +62,10 @@ class SpanHasher:
         """Hash of every span of ``size`` symbols, by start."""
         n = max(0, len(self.prefix) - size)
         return (self.prefix[size:size + n] - self.prefix[:n]) * self.powers.down[:n]
+
+
+def tell_long_apart(codes: np.ndarray, symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``codes`` of spans with those of more than LONG symbols replaced by digests."""
+    for i in np.flatnonzero(end - start > LONG):
+        codes[i] = int.from_bytes(hashlib.blake2b(symbols[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
+    return codes

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.hashing import BASE, Powers, SpanHasher, mix
+from quarry.llm.hashing import BASE, Powers, SpanHasher, mix, tell_long_apart
 from quarry.llm.text_batches import append_text_columns
 from quarry.sources.tables import table_path
 
@@ -218,7 +218,7 @@ class TokenCounter:
         texts = [self.normal(t) for t in texts]
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         start, end = word_starts(chars)
-        hashes = SpanHasher(character_tables()[1][chars], self.powers).spans(start, end)
+        hashes = tell_long_apart(SpanHasher(character_tables()[1][chars], self.powers).spans(start, end), chars, start, end)
         which, distinct = pd.factorize(hashes)
         example = np.zeros(len(distinct), np.int64)
         example[which[::-1]] = np.arange(len(which))[::-1]

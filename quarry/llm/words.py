@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.hashing import BYTE_CODES, Powers, SpanHasher, mix
+from quarry.llm.hashing import BYTE_CODES, Powers, SpanHasher, mix, tell_long_apart
 from quarry.llm.text_batches import text_bytes
 
 _ALL = np.arange(256)
@@ -38,7 +38,8 @@ class Words:
         self.start = np.flatnonzero(inside & ~before)
         self.end = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.start, at)
-        self.code = mix(SpanHasher(BYTE_CODES[self.data], powers).spans(self.start, self.end))
+        codes = SpanHasher(BYTE_CODES[self.data], powers).spans(self.start, self.end)
+        self.code = mix(tell_long_apart(codes, self.data, self.start, self.end))
 
     def text(self, first: int, last: int) -> bytes:
         """Words ``first`` to ``last`` (exclusive), joined by single spaces."""

@@ -26,3 +26,16 @@ def test_cuts_take_parted_characters_and_no_others(spark):
     docs = spark.createDataFrame([(1, "one \ufffd é" + passage), (2, "two ũ" + passage + "\ufffd")], "doc_id long, text string")
     cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert dict(map(tuple, cleaned.collect())) == {1: "one \ufffd ", 2: "two \ufffd"}
+
+
+def test_whole_run_without_labels_and_on_an_empty_table(spark, scratch):
+    rows = [(i, f"Tides number {i} rise {i * 7} times and fall {i * 5} times before dawn {i}", None, None, 0) for i in range(20)]
+    rows += [(90, rows[3][1], None, None, 0), (91, None, None, None, 0), (92, "12 34", None, None, 0)]
+    benchmark = spark.createDataFrame([("a", "an item that no document holds")], "item_id string, text string")
+    for name, part in (("unlabelled", rows), ("nothing", [])):
+        folder = f"{scratch}/corpus-{name}"
+        spark.createDataFrame(part, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+        benchmark.write.parquet(f"{folder}/benchmark.parquet")
+        done = corpus_pipeline.run(spark, folder).collect()
+        assert sorted(r["doc_id"] for r in done) == list(range(20 if part else 0))
+        assert all(r["restored"] and r["token_ids"] for r in done)
