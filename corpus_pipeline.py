@@ -28,13 +28,20 @@ def keep_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is unclear."""
+    """Drop documents without letters and those whose language is unclear.
+
+    The languages are learned from the documents that name theirs.  If none
+    does, no language can be told, and all documents with letters stay."""
     model = language_id.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return keep_own_columns(docs, lambda own: language_id.identify_languages(own, model).where("lang_accepted"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word phrases."""
+    """Keep one document of each group that shares most five-word phrases.
+
+    Documents without words all stay; of repeated rows one stays."""
     return keep_own_columns(docs, similarity_join.keep_one_of_each_class)
 
 
@@ -48,16 +55,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Those without words stay."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return keep_own_columns(docs, lambda own: decontamination.mark_benchmark_words(own, benchmark)
                             .where(~decontamination.is_contaminated()))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to the same bytes."""
+    """Token ids of every text, and whether they decode to the same bytes.
+
+    Null and empty texts have no ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, path), path)
+    coded = byte_bpe.encode_and_decode(docs, path)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", "token_ids", same.alias("restored"))
 
