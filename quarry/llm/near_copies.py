@@ -23,14 +23,18 @@ from quarry.operators.lineage import cut
 SMALLEST_GROUP = 8
 
 
-def near_groups(lists: DataFrame) -> DataFrame:
-    """``set_id`` and ``group`` of sets that share crowded index lists.
+def near_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``group`` of sets that share many crowded index lists.
 
     Each list is headed by one of its members, in the same order for all lists,
-    and each set follows the first head of its lists, then that one's head."""
+    and each set follows the first head of its lists, then that one's head.
+    Sets of which fewer than two fifths of the indexed tokens are in crowded
+    lists share a passage at most and join no group."""
     head = F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id")).alias("head")
-    crowded = lists.groupBy("token").agg(head, F.count("*").alias("n")).where(F.col("n") >= SMALLEST_GROUP).select("token", "head")
-    heads = cut(lists.select("token", "set_id").join(crowded, "token").groupBy("set_id").agg(F.min("head").alias("head")))
+    crowded = lists.groupBy("token").agg(head, F.count("*").alias("members")).where(F.col("members") >= SMALLEST_GROUP).select("token", "head")
+    heads = cut(lists.select("token", "set_id", "n").join(crowded, "token").groupBy("set_id", "n")
+                .agg(F.min("head").alias("head"), F.count("*").alias("shared"))
+                .where(5 * 100 * F.col("shared") >= 2 * (100 - percent) * F.col("n")).select("set_id", "head"))
     for _ in range(2):
         above = heads.select(F.col("set_id").alias("via"), F.col("head").alias("above"))
         heads = (heads.join(above, F.col("head.set_id") == F.col("via"), "left")

@@ -153,7 +153,7 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
     Lists within one class are done too.  One pivot comes first, then more; a
     list that needs at most SHORT_WORK further comparisons gets them at once."""
     pivots_per_list, short, checked, sets = 1, 0, None, None
-    near = near_groups(lists)
+    near = near_groups(lists, percent)
     near = cut(differences(full_sets(texts, near.select("set_id"), size).join(near, "set_id")))
     links = cut(group_links(near, percent))
     members = cut(lists.select("set_id").distinct().join(near.select("set_id", "group"), "set_id", "left"))
@@ -166,10 +166,10 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
                 .where("members > main.count")
                 .select("token", F.col("main.side").alias("main"),
                         (F.col("members") * (F.col("members") - F.col("main.count"))).alias("work")))
-        now = cut(now.join(main, "token"))
+        now = cut(now.join(main, "token").select(*lists.columns, "class", "side", (F.col("side") != F.col("main")).alias("apart"), "work"))
         if now.isEmpty():
             return classes.select("set_id", "class")
-        pivots = cut(choose_pivots(now.where("side != main"), pivots_per_list, short))
+        pivots = cut(choose_pivots(now.where("apart"), pivots_per_list, short))
         last = F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK)
         asking = pivots.select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
                                F.col("class").alias("class_src"), F.col("side").alias("side_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
