@@ -2,6 +2,7 @@
 
 An exact set-similarity join that reports connected classes of documents.
 
+* Sets that share no slice of their tokens with any other are done at once.
 * Tokens (n-gram hashes) are ordered from rare to frequent by a sketch of
   their counts over all documents.  Two similar sets share a token among the
   first few of each, so only these go into the inverted index.
@@ -17,7 +18,7 @@ Equal sets are one set from the start, however many documents have them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import bloom_filter, may_contain
 from quarry.llm.hashing import Powers, SpanHasher, mix
+from quarry.llm.likely_partners import crowds
 from quarry.llm.near_copies import differences, group_links, near_groups
 from quarry.llm.text_batches import append_text_columns, bounded_slices
 from quarry.llm.words import BLANK_SEPARATED, Words
@@ -82,29 +84,37 @@ def token_counts_sketch(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(found.get(i, empty) for i in range(SKETCH_PARTS)), np.uint32)
 
 
-def indexed_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Append ``n_shingles``, ``set_key`` (equal for equal sets, null for empty
-    ones) and ``tokens``, the first tokens of the set in the common order."""
-    counts = docs.sparkSession.sparkContext.broadcast(token_counts_sketch(docs, text, size))
+def set_key(tokens: np.ndarray) -> int:
+    """One number for a set of tokens, equal for equal sets."""
+    return int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
+
+def keyed_documents(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Append ``n_shingles`` and ``set_key``, which is null for empty sets."""
     def make():
         powers = Powers()
 
-        def index(texts: pa.Array) -> list[pa.Array]:
-            sets, keys, tokens = shingle_sets(texts, size, powers), [], []
-            for s in sets:
-                keys.append(int(mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None)
-                order = np.lexsort((s, counts.value[s >> np.uint64(64 - SKETCH_BITS)]))
-                tokens.append(s[order[:len(s) + 1 - -(-percent * len(s) // 100)]].view(np.int64) if len(s) else [])
-            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                    pa.array(tokens, pa.list_(pa.int64()))]
-        return index
-    return append_text_columns(docs, text, "n_shingles long, set_key long, tokens array<long>", make)
+        def keys(texts: pa.Array) -> list[pa.Array]:
+            sets = shingle_sets(texts, size, powers)
+            return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())]
+        return keys
+    return append_text_columns(docs, text, "n_shingles long, set_key long", make)
+
+
+def likely_crowds(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set_key`` and ``crowd`` of the sets that may have a similar one."""
+    def keyed_sets(batch: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        powers = Powers()
+        for a, b in bounded_slices(batch):
+            yield from ((set_key(s), s) for s in shingle_sets(batch.slice(a, b - a), size, powers) if len(s))
+    return crowds(texts, percent, keyed_sets)
 
 
-def full_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+def full_sets(texts: DataFrame, wanted: DataFrame, size: int,
+              shorten: Callable[[np.ndarray], np.ndarray] = lambda tokens: tokens) -> DataFrame:
     """All ``tokens`` of the texts (text_key, text) whose key is in the only
-    column of ``wanted``.  A Bloom filter drops other texts before any shuffle."""
+    column of ``wanted``, or what ``shorten`` makes of them.  A Bloom filter
+    drops other texts before any shuffle."""
     bits = texts.sparkSession.sparkContext.broadcast(bloom_filter(wanted))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,12 +123,23 @@ def full_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             batch = batch.filter(pa.array(may_contain(bits.value, batch.column(0).to_numpy())))
             for a, b in bounded_slices(batch.column(1)):
                 sets = shingle_sets(batch.column(1).slice(a, b - a), size, powers)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([shorten(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                                  names=["set_id", "tokens"])
     return (texts.mapInArrow(make, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
             .join(wanted, "set_id", "left_semi"))
 
 
+def first_tokens(texts: DataFrame, wanted: DataFrame, size: int, percent: int) -> DataFrame:
+    """The first ``tokens`` of the wanted sets in the common order, from rare to
+    frequent: two similar sets share at least one of them."""
+    counts = texts.sparkSession.sparkContext.broadcast(token_counts_sketch(texts, "text", size))
+
+    def shorten(tokens: np.ndarray) -> np.ndarray:
+        order = np.lexsort((tokens, counts.value[tokens >> np.uint64(64 - SKETCH_BITS)]))
+        return tokens[order[:len(tokens) + 1 - -(-percent * len(tokens) // 100)]]
+    return full_sets(texts, wanted, size, shorten)
+
+
 def gather(so_far: DataFrame | None, more: DataFrame) -> DataFrame:
     """Both frames in one, in no more partitions than a shuffle has."""
     if so_far is None:
@@ -150,9 +171,9 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
 
     Every round takes members of each list as pivots, compares them with all
     members of other classes, and removes them from the list: they are done.
-    Lists within one class are done too.  One pivot comes first, then more; a
-    list that needs at most SHORT_WORK further comparisons gets them at once."""
-    pivots_per_list, short, checked, sets = 1, 0, None, None
+    Lists within one class are done too.  Each round takes more pivots than the
+    last; a list that needs at most SHORT_WORK further comparisons gets them at once."""
+    pivots_per_list, short, checked, sets = 8, SHORT_WORK, None, None
     near = near_groups(lists, percent)
     near = cut(differences(full_sets(texts, near.select("set_id"), size).join(near, "set_id")))
     links = cut(group_links(near, percent))
@@ -204,14 +225,18 @@ def classify(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     ``class``, which is null for documents without words."""
     source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
                          F.col(f"`{text}`").cast("string").alias("text"))
-    rows = cut(indexed_sets(source, "text", size, percent).drop("text"))
+    texts = source.select("text_key", "text")
+    rows = cut(keyed_documents(source, "text", size).drop("text"))
     # The text with the smallest key stands for all texts with the same set.
     filled = rows.where("set_key is not null").groupBy("set_key")
-    distinct = filled.agg(F.min("text_key").alias("set_id"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"))
-    index = distinct.select("set_id", "n", F.posexplode("tokens").alias("position", "token"))
+    distinct = cut(filled.agg(F.min("text_key").alias("set_id"), F.first("n_shingles").alias("n"))
+                   .join(likely_crowds(source.select("text"), size, percent), "set_key").select("set_id", "n", "crowd"))
+    index = cut(first_tokens(texts, distinct.select("set_id"), size, percent).join(distinct, "set_id")
+             .select("set_id", "n", "crowd", F.posexplode("tokens").alias("position", "token"))
+             .withColumn("token", F.xxhash64("token", "crowd")).drop("crowd"))  # a list for each crowd
     shared = index.groupBy("token").count().where("count > 1").select("token")
     lists = cut(index.join(shared, "token").withColumn("block", F.floor(F.col("position") / POSITIONS_PER_BLOCK)))
-    found = linked_classes(lists, source.select("text_key", "text"), size, percent).toDF("class", "_class")
+    found = linked_classes(lists, texts, size, percent).toDF("class", "_class")
     rows = rows.select("key", "text_key", "n_shingles", "set_key").join(filled.agg(F.min("text_key").alias("class")), "set_key", "left")
     return rows.join(found, "class", "left").withColumn("class", F.coalesce("_class", "class")).drop("_class", "set_key")
 
