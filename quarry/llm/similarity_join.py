@@ -1,8 +1,10 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-An exact set-similarity join that reports connected classes of documents.
+A set-similarity join that reports connected classes of documents.
 
 * Sets that share no slice of their tokens with any other are done at once.
+  Two similar sets share none with a probability of about 1e-12 at most; all
+  later steps are exact.
 * Tokens (n-gram hashes) are ordered from rare to frequent by a sketch of
   their counts over all documents.  Two similar sets share a token among the
   first few of each, so only these go into the inverted index.
