@@ -1,74 +1,101 @@
-"""Keyed upserts into a versioned Parquet table.
-
-Without a transactional table format, a table is a folder of numbered
-snapshots ``v000001``, ``v000002``, ...; a snapshot counts only once Spark's
-job commit has written its ``_SUCCESS`` marker, so a run that dies half way
-leaves the previous snapshot current.  Each merge reads the current snapshot,
-unions the incoming rows, keeps the winning row per key and writes the next
-snapshot.  Merging the same rows again yields the same content, and an older
-version of a row never replaces a newer one.
+"""Keyed upserts into a Parquet table that rewrite only what they change.
+
+A table is a folder of loads, ``_load=000001``, ``_load=000002``, ...  Each
+holds the partitions that it wrote, and a list of the same number under
+``lists`` names the folders that make up the table after it: new ones of this
+load and unchanged ones of earlier loads.  A load counts only once its list is
+committed, so a run that dies half way leaves the table as it was.
+
+A merge reads keys and versions of the stored rows to find the incoming rows
+that are new or newer, and rewrites the partitions that these enter or leave.
+Merging the same rows again writes nothing, and an older version of a row never
+replaces a newer one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quarry.operators.lineage import cut
 from quarry.operators.relational import latest_per_key
 from quarry.sources.files import cluster_for_partitioned_write
+from quarry.sources.folders import child_folders, complete_folders
 
-_PREFIX = "v"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for null
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+def load_path(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/_load={number:06d}"
 
 
-def committed_versions(spark: SparkSession, path: str, dead_too: bool = False) -> list[int]:
-    """Numbers of the snapshots under ``path`` whose write was committed, and
-    with ``dead_too`` also those of runs that died while writing."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-            if dead_too or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[1:]))
-    return sorted(found)
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders, relative to ``path``, that make up the table now."""
+    lists = complete_folders(spark, f"{path}/lists")
+    return sorted(r[0] for r in spark.read.text(f"{path}/lists/{lists[-1]}").collect()) if lists else []
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{_PREFIX}{version:06d}"
+def _read(spark: SparkSession, path: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    reader, places = spark.read.option("basePath", path), [f"{path}/{folder}" for folder in folders]
+    if schema is None:
+        return reader.parquet(*places).drop("_load")
+    if not places:
+        return spark.createDataFrame([], schema)
+    return reader.schema(schema).parquet(*places).select(*[f"`{name}`" for name in schema.names])
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed snapshot, or None for a table never written."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(path, versions[-1]))
+    """The table as of the last committed load, or None if there is none."""
+    folders = current_folders(spark, path)
+    return _read(spark, path, folders) if folders else None
+
+
+def _same(keys: list[str], left: str, right: str) -> Column:
+    """Whether two rows have the same key; null is a key like others."""
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return same
 
 
 def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame,
                   key: str | Sequence[str], order: str,
-                  partition_by: Sequence[str] | None = None) -> DataFrame:
+                  partition_by: str | None = None) -> DataFrame:
     """Merge ``incoming`` into the table at ``path``: per key, the row with
-    the greatest ``order`` wins.  Returns the new snapshot."""
-    current = read_current(spark, path)
-    rows = incoming if current is None else current.unionByName(incoming)
-    merged = latest_per_key(rows, key, order)
+    the greatest ``order`` wins.  Returns the table after the merge.
+
+    ``partition_by`` names a column of dates or whole numbers with few values,
+    by which the table is stored; without it every change rewrites the table."""
+    path, keys = path.rstrip("/"), [key] if isinstance(key, str) else list(key)
+    folders = current_folders(spark, path)
+    part = F.concat(F.lit(f"{partition_by}="), F.coalesce(F.col(partition_by).cast("string"), F.lit(NO_VALUE))) if partition_by else F.lit("")
+    rows, kept = latest_per_key(incoming, keys, order), []
+    if folders:
+        stored = _read(spark, path, folders, incoming.schema)
+        known = stored.select(*keys, F.col(order).alias("_order"), part.alias("_left"))
+        newer = F.col("_left").isNull() | (F.col(order) > F.col("_order")) | (F.col("_order").isNull() & F.col(order).isNotNull())
+        news = cut(rows.alias("new").join(known.alias("old"), _same(keys, "new", "old"), "left").where(newer)
+                   .select("new.*", "_left", part.alias("_entered")))
+        changed = {r[0] for r in news.select(F.explode(F.array("_left", "_entered"))).distinct().collect()}
+        if not changed:
+            return stored
+        kept = [f for f in folders if f.partition("/")[2] not in changed]
+        rows = news.drop("_left", "_entered")
+        if len(kept) < len(folders):
+            old = _read(spark, path, [f for f in folders if f not in kept], incoming.schema)
+            rows = old.alias("old").join(rows.alias("new"), _same(keys, "old", "new"), "left_anti").unionByName(rows)
     # A dead run's folder stays as it is; its number is never used again.
-    versions = committed_versions(spark, path, dead_too=True)
-    target = version_path(path, (versions[-1] if versions else 0) + 1)
-    if partition_by:
-        merged = cluster_for_partitioned_write(merged, list(partition_by))
-    writer = merged.write.mode("errorifexists")
+    number = 1 + max([int(name[6:]) for name in child_folders(spark, path) if name.startswith("_load=")], default=0)
+    target = load_path(path, number)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+        cluster_for_partitioned_write(rows, [partition_by]).write.partitionBy(partition_by).parquet(target)
+    else:
+        rows.write.parquet(target)
+    load = target.rpartition("/")[2]
+    written = [f"{load}/{name}" for name in child_folders(spark, target)] if partition_by else [load]
+    now = kept + written
+    spark.createDataFrame([(f,) for f in now], "folder string").coalesce(1).write.text(f"{path}/lists/{number:06d}")
+    return _read(spark, path, now, incoming.schema)

@@ -90,7 +90,7 @@ def rental_ingest_job(spark: SparkSession, csv_path: str, table_path: str | None
     current = (rental_versions(rows).select(*CURRENT_RENTAL_COLUMNS)
                .withColumn("rental_month", month_start(F.coalesce("rental_ts", "last_update"))))
     table = upsert_latest(spark, table_path or fresh_path(spark, "rentals"), current,
-                          "rental_id", "last_update", partition_by=["rental_month"])
+                          "rental_id", "last_update", partition_by="rental_month")
     return table.where("rental_ts is not null").select(*CURRENT_RENTAL_COLUMNS)
 
 

@@ -11,6 +11,9 @@ from quarry.sources.schemas import RENTAL
 from quarry.streaming.changelog import (
     file_stream, read_changelog, start_changelog, use_rocksdb_state)
 
+COPY_DAY = ["inventory_id", "day"]
+RENTAL_VERSION = ["updated", "last_update"]
+
 
 def start_rental_daily_counts(spark: SparkSession, landing: str, out_path: str,
                               checkpoint: str, files_per_batch: int = 1,
@@ -30,14 +33,14 @@ def start_rental_daily_counts(spark: SparkSession, landing: str, out_path: str,
              .dropDuplicates(["rental_id"]))
     daily = (first.groupBy("inventory_id", F.to_date("rental_ts").alias("day"))
              .agg(F.count("*").alias("rentals")))
-    return start_changelog(daily, out_path, checkpoint, available_now=available_now,
+    return start_changelog(daily, out_path, checkpoint, COPY_DAY, available_now=available_now,
                            partitions=partitions)
 
 
 def current_rental_daily_counts(spark: SparkSession, out_path: str,
                                 inventory: DataFrame) -> DataFrame:
     """Rentals per store and day, by the inventory as it stands now."""
-    return (read_changelog(spark, out_path, ["inventory_id", "day"])
+    return (read_changelog(spark, out_path, COPY_DAY)
             .join(inventory.select("inventory_id", "store_id"), "inventory_id")
             .groupBy("store_id", "day").agg(F.sum("rentals").alias("rentals")))
 
@@ -54,14 +57,14 @@ def start_open_rentals(spark: SparkSession, landing: str, out_path: str, checkpo
                        F.col("inventory_id"), F.col("customer_id"))
     latest = (rows.groupBy("rental_id").agg(F.max(version).alias("_v"))
               .select("rental_id", "_v.*"))
-    return start_changelog(latest, out_path, checkpoint, available_now=available_now,
+    return start_changelog(latest, out_path, checkpoint, "rental_id", RENTAL_VERSION, available_now=available_now,
                            partitions=partitions)
 
 
 def current_open_rentals(spark: SparkSession, out_path: str) -> DataFrame:
     """Rentals whose current version has no return date and a parsable
     rental date."""
-    latest = read_changelog(spark, out_path, "rental_id", ["updated", "last_update"])
+    latest = read_changelog(spark, out_path, "rental_id", RENTAL_VERSION)
     open_ = (F.col("return_date").isNull() | (F.col("return_date") == ""))
     return (latest.where(open_)
             .select("rental_id", "inventory_id", "customer_id",

@@ -27,7 +27,7 @@ def start_story_latest(spark: SparkSession, landing: str, out_path: str, checkpo
     use_rocksdb_state(spark)
     items = file_stream(spark, landing, STORIES, files_per_batch)
     return start_changelog(_latest_snapshot(items, ITEM_COLUMNS), out_path, checkpoint,
-                           available_now=available_now,
+                           "id", ["crawled_at"], available_now=available_now,
                            partitions=partitions)
 
 
@@ -45,7 +45,7 @@ def start_story_counts_hourly(spark: SparkSession, landing: str, out_path: str,
     use_rocksdb_state(spark)
     items = file_stream(spark, landing, STORIES, files_per_batch)
     return start_changelog(_latest_snapshot(items, ["id", "type", "timestamp", "crawled_at"]),
-                           out_path, checkpoint, available_now=available_now,
+                           out_path, checkpoint, "id", ["crawled_at"], available_now=available_now,
                            partitions=partitions)
 
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_ts, whole_hours
+from quarry.operators.upsert import read_current
 from quarry.plans import rentals as R
 from quarry.sources.files import write_csv
 from quarry.sources.tables import read_table
@@ -30,7 +31,7 @@ def test_two_loads_and_a_rerun_equal_one_load(spark, scratch):
     R.rental_ingest_job(spark, full, table)
     again = R.rental_ingest_job(spark, full, table)
     assert_same_rows(rows_of_spark(again), rows_of_duck(duck(root), R.RENTAL_INGEST_SQL))
-    months = spark.read.parquet(os.path.join(table, "v000003")).select("rental_month")
+    months = read_current(spark, table).select("rental_month")
     assert months.where(F.col("rental_month").isNull()).count() == 0
 
 
