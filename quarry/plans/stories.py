@@ -48,11 +48,11 @@ def story_latest_snapshot_job(spark: SparkSession, root: str,
     """Upsert the crawled snapshots under ``root`` into the current items
     table at ``table_path`` (by default a new table for this run): newer
     ``crawled_at`` wins, and re-running with the same or older snapshots
-    changes nothing.  The table is stored by month of posting, so a load
-    rewrites only the months of its new and changed items."""
+    changes nothing.  The table is stored by year of posting, so a load
+    rewrites only the years of its new and changed items."""
     target = table_path or fresh_path(spark, "current_items")
-    items = read_table(spark, root, "stories").withColumn("posted_month", month_start(F.col("timestamp")))
-    return upsert_latest(spark, target, items, "id", "crawled_at", partition_by="posted_month").select(*ITEM_COLUMNS)
+    items = read_table(spark, root, "stories").withColumn("posted_year", F.year("timestamp"))
+    return upsert_latest(spark, target, items, "id", "crawled_at", partition_by="posted_year").select(*ITEM_COLUMNS)
 
 
 STORY_LATEST_SNAPSHOT_SQL = "WITH " + _CURRENT_SQL + "SELECT * FROM cur"
