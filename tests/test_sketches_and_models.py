@@ -139,3 +139,13 @@ def test_busy_renters_get_all_suggestions_available(spark):
         "SELECT r.customer_id, f.category_id, count(DISTINCT f.film_id) FROM rental r JOIN inventory i USING (inventory_id) "
         "JOIN film f ON f.film_id = i.film_id GROUP BY 1, 2").fetchall()}
     assert all(n == min(5, sold[key[1]] - seen.get(key, 0)) for key, n in got.items())
+
+
+def test_suggestions_skip_rented_films_without_listing_all_sellers(spark):
+    sellers = spark.createDataFrame([(1, r, 100 + r, f"F{r}") for r in range(1, 8)], "category_id long, rank int, film_id long, title string")
+    recs = spark.createDataFrame([(7, 1), (8, 1), (9, 1)], "customer_id long, category_id long")
+    seen = spark.createDataFrame([(7, 101), (7, 103), (7, 104), (7, 107), *[(8, 100 + r) for r in range(1, 7)]], "customer_id long, film_id long")
+    found = R.best_sellers_not_rented(recs, seen, sellers, 3)
+    rows = sorted((r["customer_id"], r["film_rank"], r["film_id"]) for r in found.collect())
+    assert rows == [(7, 1, 102), (7, 2, 105), (7, 3, 106), (8, 1, 107), (9, 1, 101), (9, 2, 102), (9, 3, 103)]
+    assert "sequence" not in found._jdf.queryExecution().optimizedPlan().toString()
