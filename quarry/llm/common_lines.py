@@ -99,7 +99,8 @@ class LineRuns:
         if len(self._runs()) > 1:
             self._merge(self._runs(), len(self.levels))
         # Read as plain files: joins with buckets can't spread a line that fills a third of all rows.
-        return (self.spark.read.parquet(*self.spark.table(self._runs()[0]).inputFiles())
+        run = self.spark.table(self._runs()[0])
+        return (self.spark.read.schema(run.schema).parquet(*run.inputFiles())
                 .where(F.col("documents") >= self.enough).select("key", "last"))
 
     def close(self) -> None:
