@@ -6,9 +6,10 @@ target than in the documents; a document's weight is the sum of its features'
 gains.  Adding Gumbel noise to the weights and taking the highest scores draws
 documents without replacement, in proportion to their importance.
 
-Words come from an untrained ``tokenizers`` pre-tokeniser, a regular-expression
-split that returns their offsets.  Windows of offsets name the features, whose
-CRC-32 is continued word by word.
+Words come from an untrained ``tokenizers`` pre-tokeniser, which returns their
+offsets.  It sees every text as letters and blanks only, so it needs no regular
+expression.  Windows of offsets name the features, whose CRC-32 is continued
+word by word.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import pre_tokenizers
 
 from quarry.llm.text_batches import append_text_columns, bounded_slices, text_bytes
 from quarry.llm.words import ALPHANUMERIC, LOWER
@@ -33,8 +35,8 @@ BUCKETS = 10_000
 BLANK = np.uint32(0x20)
 SPLIT_BYTES = 4000
 LONGEST = 3
-# Digits, letters and all characters beyond ASCII; texts are lower-cased before.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What the pre-tokeniser sees: one letter for each byte of a word, else a blank.
+OUTLINE = np.where(ALPHANUMERIC, ord("x"), ord(" ")).astype(np.uint8)
 # Longer words are hashed one by one instead of byte by byte for all words at once.
 SHORT = 64
 # How a byte changes a CRC-32 register of zero.
@@ -59,20 +61,21 @@ def continue_crc(crc: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.n
 def feature_hasher() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A function from texts to the buckets of all their features, the number of
     the text that each belongs to, and every text's number of words."""
-    splitter = pre_tokenizers.Split(Regex(WORD), "removed", invert=True)
+    splitter = pre_tokenizers.WhitespaceSplit()
 
     def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         raw, at = text_bytes(texts)
         # Line ends part the texts.
         data, at = np.insert(LOWER[raw], at[1:-1], 10), at + np.arange(len(at))
         # The pre-tokeniser is fastest on short pieces; they end between words.
-        gaps = np.flatnonzero(~ALPHANUMERIC[data])
+        outline = OUTLINE[data]
+        gaps = np.flatnonzero(outline == ord(" "))
         cuts = np.unique(np.append(gaps, len(data))[np.searchsorted(gaps, np.arange(SPLIT_BYTES, len(data), SPLIT_BYTES))])
         spans = []
         for a, b in zip([0, *cuts], [*cuts, len(data)]):
             # One character per byte, so that offsets are places in the data.
-            found = splitter.pre_tokenize_str(data[a:b].tobytes().decode("latin-1"))
-            spans.append(a + np.fromiter(chain.from_iterable(span for _, span in found), np.int64, 2 * len(found)))
+            found = splitter.pre_tokenize_str(outline[a:b].tobytes().decode("ascii"))
+            spans.append(a + np.fromiter(chain.from_iterable(map(itemgetter(1), found)), np.int64, 2 * len(found)))
         start, end = np.concatenate(spans).reshape(-1, 2).T
         text = np.searchsorted(at, start, side="right") - 1
         crc, buckets, owners = np.zeros(len(start), np.uint32), [], []

@@ -129,3 +129,9 @@ def test_documents_like_the_target_are_drawn(spark):
     assert [r["score"] for r in drawn] == sorted((r["score"] for r in drawn), reverse=True)
     assert {r["doc_id"]: r["weight"] for r in rows}[500] == 0
     assert target_resampling.draw_documents(weighed.where("false")).count() == 0
+
+
+def test_words_keep_characters_whose_bytes_look_blank():
+    # Their UTF-8 bytes include 0x85 and 0xA0, which are blanks as characters of their own.
+    n_words = target_resampling.feature_hasher()(pa.array(["voilà là", "Å Å… x", "\u00a0\u0085"]))[2]
+    assert n_words.tolist() == [2, 3, 1]
