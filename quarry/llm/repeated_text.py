@@ -30,6 +30,7 @@ from quarry.llm.bloom import bloom_filter, may_contain
 from quarry.llm.hashing import BASE, BYTE_CODES, Powers, SpanHasher, mix
 from quarry.llm.text_batches import bounded_slices, text_bytes
 from quarry.operators.lineage import cut
+from quarry.session import fresh_path
 from quarry.sources.tables import table_path
 
 SEED = 64
@@ -48,15 +49,18 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int, powers: Powers) ->
     if count <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashed = SpanHasher(BYTE_CODES[data], powers)
-    pieces = mix(hashed.windows(seed))
+    pieces = hashed.windows(seed)
     # Smallest hash of each window, the leftmost of equal ones: positions fill the low bits.
-    low = np.uint64(max(24, len(pieces).bit_length()))
-    ranked = np.full(-(-len(pieces) // width) * width, ~np.uint64(0))
-    ranked[:len(pieces)] = pieces >> low << low | np.arange(len(pieces), dtype=np.uint64)
-    blocks = ranked.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchor = (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    places = (np.uint64(1) << np.uint64(max(24, len(pieces).bit_length()))) - np.uint64(1)
+    least = pieces & ~places
+    least |= np.arange(len(pieces), dtype=np.uint64)
+    reach = 1
+    while 2 * reach <= width:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[:count], least[width - reach:width - reach + count])
+    least &= places
+    anchor = least.view(np.int64)
     # Strings must end within their text.
     whole = np.zeros(len(data) + 1, np.int8)
     long = np.flatnonzero(np.diff(at) >= length)
@@ -71,7 +75,7 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int, powers: Powers) ->
     n = np.append(stop, count)[np.searchsorted(stop, first) + 1] - first
     text = np.searchsorted(at, first, side="right") - 1
     union = mix(hashed.spans(first, first + n - 1 + length) + (n + (anchor[first] - first << 20)).astype(np.uint64))
-    return text, first - at[text], n, pieces[anchor[first]].view(np.int64), union.view(np.int64)
+    return text, first - at[text], n, mix(pieces[anchor[first]]).view(np.int64), union.view(np.int64)
 
 
 def place_keys(text_key: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -88,8 +92,8 @@ def _scan(texts: DataFrame, schema: str, work) -> DataFrame:
             for a, b in bounded_slices(batch.column(1)):
                 part = batch.slice(a, b - a)
                 found = work(part.column(0).to_numpy(), part.column(1), powers)
-                if len(found[0]):  # an empty list of bytes has no Arrow type
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=names)
+                if len(found[0]):
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in found], names=names)
     return texts.mapInArrow(run, schema)
 
 
@@ -131,26 +135,26 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     kinds = cut(kinds.withColumn("variants", F.count("*").over(Window.partitionBy("anchor")))
                 .where("places > 1 or variants > 1"))
     settled, open_ = kinds.where("places > 1").select("union"), kinds.where("variants > 1")
-    context = texts.sparkSession.sparkContext
-    known = context.broadcast(bloom_filter(settled))
-
-    def settle(keys: np.ndarray, column: pa.Array, powers: Powers):
-        text, start, n, _, union = stretches(*text_bytes(column), length, powers)
-        hit = may_contain(known.value, union)
-        return keys[text[hit]], start[hit].astype(np.int32), n[hit].astype(np.int32), union[hit]
-    whole = _scan(texts, "text_key long, start int, n int, union long", settle).join(settled, "union")
-
     # One place of each kind stands for it among the stretches that share an anchor.
     chosen = open_.select("anchor", "variants", "one.*")
-    marks = context.broadcast(bloom_filter(_scan_places(chosen)))
+    spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(bloom_filter(settled))
+    marks = spark.sparkContext.broadcast(bloom_filter(_scan_places(chosen)))
 
-    def edges(keys: np.ndarray, column: pa.Array, powers: Powers):
+    def fetch(keys: np.ndarray, column: pa.Array, powers: Powers):
         data, at = text_bytes(column)
-        text, start, n, _, _ = stretches(data, at, length, powers)
-        hit = np.flatnonzero(may_contain(marks.value, place_keys(keys[text], start)))
+        text, start, n, _, union = stretches(data, at, length, powers)
+        edge = may_contain(marks.value, place_keys(keys[text], start))
+        hit = np.flatnonzero(edge | may_contain(known.value, union))
         first = at[text[hit]] + start[hit]
-        return keys[text[hit]], start[hit].astype(np.int32), [data[a:b].tobytes() for a, b in zip(first, first + n[hit] + length - 1)]
-    near = (_scan(texts, "text_key long, start int, bytes binary", edges).dropDuplicates(["text_key", "start"])
+        held = [data[a:b].tobytes() if e else None for a, b, e in zip(first.tolist(), (first + n[hit] + length - 1).tolist(), edge[hit].tolist())]
+        return keys[text[hit]], start[hit].astype(np.int32), n[hit].astype(np.int32), union[hit], pa.array(held, pa.binary())
+    # Both kinds of places come from one pass over the texts.
+    path = fresh_path(spark, "repeated-places")
+    _scan(texts, "text_key long, start int, n int, union long, bytes binary", fetch).write.parquet(path)
+    places = spark.read.parquet(path)
+    whole = places.drop("bytes").join(settled, "union")
+    near = (places.where("bytes is not null").select("text_key", "start", "bytes").dropDuplicates(["text_key", "start"])
             .join(chosen, ["text_key", "start"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
