@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.hashing import BASE, mix
 from quarry.operators.graph import connected_components
+from quarry.operators.lineage import cut
 
 LOST = 1e-12
 
@@ -64,6 +65,18 @@ def slice_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def fewer_links(pairs: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) that connect the same sets as ``pairs`` of a
+    ``set_key`` and a smaller one, ``least``.
+
+    Near copies share slices with many sets, but mostly with the same ones.  So
+    each is linked with the smallest of its partners only, and that one with the
+    others: about one link for each set instead of one for each partner."""
+    first = F.min("least").over(Window.partitionBy("set_key"))
+    return (pairs.distinct().withColumn("src", first)
+            .select("src", F.explode(F.array("set_key", "least")).alias("dst")).where("src != dst").distinct())
+
+
 def crowds(texts: DataFrame, percent: int, keyed_sets: Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
     """``set_key`` and ``crowd`` of every set that may have a similar one.
 
@@ -88,6 +101,6 @@ def crowds(texts: DataFrame, percent: int, keyed_sets: Callable[[pa.Array], Iter
                 [pa.array(np.concatenate([one, made, made]).view(np.int64)),
                  pa.array(np.concatenate([owner[first], pairs[:, 0], pairs[:, 1]]))], names=["slice", "set_key"])
     least = F.min("set_key").over(Window.partitionBy("slice"))
-    links = (texts.mapInArrow(give, "slice long, set_key long").withColumn("least", least)
-             .where("set_key != least").select(F.col("least").alias("src"), F.col("set_key").alias("dst")))
-    return connected_components(links).toDF("set_key", "crowd")
+    pairs = (texts.mapInArrow(give, "slice long, set_key long").withColumn("least", least)
+             .where("set_key != least").select("set_key", "least"))
+    return connected_components(cut(fewer_links(pairs))).toDF("set_key", "crowd")

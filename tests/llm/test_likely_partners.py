@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.llm.likely_partners import slice_hashes
+from quarry.llm.likely_partners import fewer_links, slice_hashes
+from quarry.operators.graph import connected_components
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90])
@@ -29,3 +30,13 @@ def test_order_of_tokens_does_not_matter():
     tokens = np.random.default_rng(1).integers(0, 1 << 64, 200, np.uint64)
     assert set(slice_hashes(tokens, 80).tolist()) == set(slice_hashes(tokens[::-1], 80).tolist())
     assert not slice_hashes(tokens[:0], 80).size
+
+
+def test_sets_with_many_common_partners_need_few_links(spark):
+    pairs = [(member, least) for member in range(10, 110) for least in range(6)] + [(201, 200), (202, 201)]
+    links = fewer_links(spark.createDataFrame(pairs, "set_key long, least long"))
+    assert links.count() == 100 + 5 + 2
+    groups = {}
+    for row in connected_components(links).collect():
+        groups.setdefault(row["label"], set()).add(row["node"])
+    assert groups == {0: {*range(6), *range(10, 110)}, 200: {200, 201, 202}}
