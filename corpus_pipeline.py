@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontamination, language_id, repeated_text, similarity_join
+from quarry.llm.text_batches import bound_batches
 from quarry.session import fresh_path
 from quarry.sources.tables import table_path
 
@@ -32,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents that name theirs.  If none
     does, no language can be told, and all documents with letters stay."""
+    bound_batches(spark)
     model = language_id.train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -31,7 +31,7 @@ from quarry.llm.bloom import bloom_filter, may_contain
 from quarry.llm.hashing import Powers, SpanHasher, mix
 from quarry.llm.likely_partners import crowds
 from quarry.llm.near_copies import differences, group_links, near_groups
-from quarry.llm.text_batches import append_text_columns, bounded_slices
+from quarry.llm.text_batches import append_text_columns, bound_batches, bounded_slices
 from quarry.llm.words import BLANK_SEPARATED, Words
 from quarry.operators.graph import connected_components
 from quarry.operators.lineage import cut
@@ -225,6 +225,7 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
 def classify(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """One row per document: ``key``, ``text_key``, ``n_shingles`` and its
     ``class``, which is null for documents without words."""
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
                          F.col(f"`{text}`").cast("string").alias("text"))
     texts = source.select("text_key", "text")
