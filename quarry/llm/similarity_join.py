@@ -161,6 +161,17 @@ def choose_pivots(members: DataFrame, per_list: int, short: int) -> DataFrame:
     return first.unionByName(members.where(F.col("work") <= short))
 
 
+def ask_blocks(pivots: DataFrame, percent: int) -> DataFrame:
+    """A row for each pivot and ``block`` of its list that may hold similar sets.
+
+    A list has few blocks, all from ``first_block`` to ``last_block``, so a large
+    set doesn't ask for every block that its size allows."""
+    last = F.least("last_block", F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK))
+    return (pivots.withColumn("last_block", last).where("first_block <= last_block")
+            .select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
+                    F.col("class").alias("class_src"), F.col("side").alias("side_src"), F.explode(F.sequence("first_block", "last_block")).alias("block")))
+
+
 def merged_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with their ``class``: the smallest id that links connect them with."""
     found = connected_components(links).toDF("set_id", "class")
@@ -184,21 +195,19 @@ def linked_classes(lists: DataFrame, texts: DataFrame, size: int, percent: int)
     while True:
         # Members of one group were compared before; they stand on one side.
         now = lists.join(classes, "set_id").withColumn("side", F.coalesce("group", "class"))
-        main = (now.groupBy("token", "side").count().groupBy("token")
-                .agg(F.max(F.struct("count", "side")).alias("main"), F.sum("count").alias("members"))
+        main = (now.groupBy("token", "side").agg(F.count("*").alias("count"), F.min("block").alias("first"), F.max("block").alias("last")).groupBy("token")
+                .agg(F.max(F.struct("count", "side")).alias("main"), F.sum("count").alias("members"),
+                     F.min("first").alias("first_block"), F.max("last").alias("last_block"))
                 .where("members > main.count")
-                .select("token", F.col("main.side").alias("main"),
+                .select("token", "first_block", "last_block", F.col("main.side").alias("main"),
                         (F.col("members") * (F.col("members") - F.col("main.count"))).alias("work")))
-        now = cut(now.join(main, "token").select(*lists.columns, "class", "side", (F.col("side") != F.col("main")).alias("apart"), "work"))
+        now = cut(now.join(main, "token").select(*lists.columns, "class", "side", (F.col("side") != F.col("main")).alias("apart"), "work", "first_block", "last_block"))
         if now.isEmpty():
             return classes.select("set_id", "class")
         pivots = cut(choose_pivots(now.where("apart"), pivots_per_list, short))
-        last = F.floor(F.col("n") * (100 - percent) / percent / POSITIONS_PER_BLOCK)
-        asking = pivots.select("token", F.col("set_id").alias("src"), F.col("n").alias("n_src"), F.col("position").alias("at_src"),
-                               F.col("class").alias("class_src"), F.col("side").alias("side_src"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
         both = F.col("n_src") + F.col("n")
         room = F.least(F.col("n_src") - F.col("at_src"), F.col("n") - F.col("position"))
-        pairs = (asking.join(now, ["token", "block"]).where("class != class_src and side != side_src")
+        pairs = (ask_blocks(pivots, percent).join(now.drop("first_block", "last_block"), ["token", "block"]).where("class != class_src and side != side_src")
                  .where((100 * F.least("n_src", "n") >= percent * F.greatest("n_src", "n")) & ((100 + percent) * room >= percent * both))
                  .select(F.least("src", "set_id").alias("src"), F.greatest("src", "set_id").alias("dst")).distinct())
         if checked is not None:

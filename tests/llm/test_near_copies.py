@@ -44,3 +44,11 @@ def test_crowds_of_near_copies(spark):
     for size, percent in ((3, 90), (5, 80)):
         got = similarity_join.similar_documents(table, size=size, percent=percent).collect()
         assert [r["component_id"] for r in sorted(got)] == plain_classes(texts, size, percent)
+
+
+def test_large_sets_ask_only_for_blocks_that_their_list_has(spark):
+    pivots = spark.createDataFrame(
+        [(7, 1, 6400, 30, 1, 1, 1, 3), (7, 2, 100, 3, 2, 2, 1, 3), (8, 3, 6400, 0, 3, 3, 0, 0)],
+        "token long, set_id long, n long, position int, class long, side long, first_block long, last_block long")
+    asked = similarity_join.ask_blocks(pivots, 80)
+    assert sorted((r["src"], r["block"]) for r in asked.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 0)]
